@@ -19,7 +19,7 @@ SECONDS_PER_DAY = 86400
 PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 # Text date-times accepted in the text feed, besides plain epoch seconds.
-DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}Z?$"
+DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z)$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -80,9 +80,9 @@ def text_to_epoch(c: Column | str) -> Column:
     t = F.trim(_col(c))
     day = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
     day_seconds = F.unix_date(day).cast("double") * SECONDS_PER_DAY
-    hh = F.substring(t, 12, 2).cast("int")
-    mi = F.substring(t, 15, 2).cast("int")
-    ss = F.substring(t, 18, 2).cast("int")
+    hh = F.substring(t, 12, 2).try_cast("int")
+    mi = F.substring(t, 15, 2).try_cast("int")
+    ss = F.substring(t, 18, 2).try_cast("int")
     valid_clock = (hh <= 23) & (mi <= 59) & (ss <= 59)
     clock = hh * 3600 + mi * 60 + ss
     return (

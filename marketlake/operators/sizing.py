@@ -1,0 +1,20 @@
+"""Broadcasting small dimension tables behind an explicit size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dictionary-sized tables (countries, currency-days) are broadcast up to this many rows.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """`df` marked for broadcast when it has at most `max_rows` rows, else unchanged.
+
+    Only for tables that are small by nature and cheap to count (a dictionary file, a derived
+    table of a fixed-size input). Beyond the bound the join falls back to the planner's choice,
+    a shuffled join, instead of shipping an unbounded table to every executor.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
