@@ -77,3 +77,29 @@ CLEAN_SALES_COLUMNS = [
 SALES_COLUMNS = [c for c in CLEAN_SALES_COLUMNS if c not in ("currency", "AOF")] + ["cc_ref"]
 
 COUNTRY_REF_COLUMNS = ["count", "country_code", "cc_ref"]
+
+SALES_TABLE = T.StructType(
+    [
+        T.StructField("intId", T.StringType()),
+        T.StructField("_id", T.StringType()),
+        T.StructField("datetime", T.DateType()),
+        T.StructField("country_code", T.StringType()),
+        T.StructField("ST", T.StringType()),
+        T.StructField("IT", T.StringType()),
+        T.StructField("item_price", T.DoubleType()),
+        T.StructField("amount_paid_usd", T.DoubleType()),
+        T.StructField("art_id", T.DoubleType()),
+        T.StructField("releases", T.DoubleType()),
+        T.StructField("artist_name", T.StringType()),
+        T.StructField("album_title", T.StringType()),
+        T.StructField("cc_ref", T.LongType()),
+    ]
+)
+
+COUNTRY_REF_TABLE = T.StructType(
+    [
+        T.StructField("count", T.LongType()),
+        T.StructField("country_code", T.StringType()),
+        T.StructField("cc_ref", T.LongType()),
+    ]
+)
