@@ -58,13 +58,19 @@ def test_views_and_tables(spark, built):
         assert kinds[name] in ("MANAGED", "EXTERNAL")
 
 
-def test_partitioned_tables(spark, built):
+def _plan(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_partitioned_tables(spark, built, capsys):
     sales = spark.table(qualified("dev", "sales_partitioned"))
     assert dict(sales.dtypes)["cc_ref"] == "bigint"
-    plan = sales.filter(F.col("cc_ref") == 3)._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(sales.filter(F.col("cc_ref") == 3), capsys)
     assert "PartitionFilters: [isnotnull(cc_ref" in plan and "= 3)" in plan
-    view_plan = spark.table(qualified("dev", "stg_higher_activity_countries"))._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in view_plan and "Subquery" in view_plan
+    view_plan = _plan(spark.table(qualified("dev", "stg_higher_activity_countries")), capsys)
+    assert "PartitionFilters" in view_plan and "subquery" in view_plan.lower()
     clustered = spark.table(qualified("dev", "sales_clustered"))
     per_file = (
         clustered.withColumn("_f", F.input_file_name())
