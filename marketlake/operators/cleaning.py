@@ -37,24 +37,36 @@ def with_id_prefix(raw: DataFrame) -> DataFrame:
     return raw.filter(F.col("_id").isNotNull()).withColumn("intId", id_prefix("_id"))
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
+# The tag columns of the cleaned table and the raw columns they can be copied from.
+TAG_SOURCES = {"ST": "slug_type", "IT": "item_type", "AOF": "amount_over_fmt"}
+
+
+def _tag(raw: DataFrame, tag: str, from_source: bool):
+    source = TAG_SOURCES[tag]
+    if from_source and source in raw.columns:
+        return F.col(source).cast("string").alias(tag)
+    return F.lit(source if tag != "AOF" else "amount_over_format").alias(tag)
+
+
+def clean_sales(raw: DataFrame, tags_from_source: bool = False) -> DataFrame:
     """The cleaned sale rows: one per raw row with an id, repeats kept, 14 columns.
 
     `ST`, `IT` and `AOF` are the constant tags 'slug_type', 'item_type' and 'amount_over_format';
-    artist and album names have every '"' replaced by '*', so names differing only there merge.
-    Rows without an id cannot be attributed to a sale and are left out.
+    with `tags_from_source` they copy the raw `slug_type`, `item_type` and `amount_over_fmt`
+    instead. Artist and album names have every '"' replaced by '*', so names differing only
+    there merge. Rows without an id cannot be attributed to a sale and are left out.
     """
     return raw.filter(F.col("_id").isNotNull()).select(
         id_prefix("_id").alias("intId"),
         F.col("_id"),
         sale_date(raw).alias("datetime"),
         F.col("country_code").cast("string"),
-        F.lit("slug_type").alias("ST"),
-        F.lit("item_type").alias("IT"),
+        _tag(raw, "ST", tags_from_source),
+        _tag(raw, "IT", tags_from_source),
         F.col("item_price").cast("double"),
         F.col("amount_paid_usd").cast("double"),
         F.col("currency").cast("string"),
-        F.lit("amount_over_format").alias("AOF"),
+        _tag(raw, "AOF", tags_from_source),
         F.col("art_id").cast("double"),
         F.col("releases").cast("double"),
         mask_quotes("artist_name").alias("artist_name"),

@@ -28,3 +28,14 @@ def test_partitioning_does_not_change_results(spark):
     a = sales_layers(raw).refs.collect()
     b = sales_layers(raw.repartition(7, "artist_name")).refs.collect()
     assert sorted(map(repr, a)) == sorted(map(repr, b))
+
+
+def test_tags_are_constants_or_copied(spark):
+    from marketlake.operators.cleaning import clean_sales
+
+    raw = read_sale_events(spark, table_dir("sf0.001"))
+    constant = clean_sales(raw).select("ST", "IT", "AOF").distinct().collect()
+    assert [tuple(r) for r in constant] == [("slug_type", "item_type", "amount_over_format")]
+    copied = clean_sales(raw, tags_from_source=True).select("ST", "IT", "AOF")
+    expected = raw.filter(F.col("_id").isNotNull()).select("slug_type", "item_type", "amount_over_fmt")
+    assert sorted(repr(tuple(r)) for r in copied.collect()) == sorted(repr(tuple(r)) for r in expected.collect())
