@@ -51,10 +51,12 @@ def range_clustered(df: DataFrame, keys: list[str], partitions: int | None = Non
 
     Range partitioning on the full key spreads a large leading-key group (a busy country) over
     several tasks, and the local sort leaves every written file ordered by the keys, which is
-    what lets Parquet min/max statistics skip files on the trailing key.
+    what lets Parquet min/max statistics skip files on the trailing key. Without an explicit
+    number of partitions, adaptive execution sizes them from the data it measures.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+    cols = [F.col(k) for k in keys]
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    return ranged.sortWithinPartitions(*keys)
 
 
 def publish_view(spark: SparkSession, namespace: str, name: str, select_sql: str) -> str:
