@@ -56,6 +56,24 @@ def valid_sales(raw: DataFrame, country_codes: DataFrame) -> DataFrame:
     return with_quarantine_reason(raw, country_codes).filter(F.col("reason").isNull()).drop("reason")
 
 
+def write_quarantine(
+    raw: DataFrame, country_codes: DataFrame, valid_path: str, quarantine_path: str
+) -> DataFrame:
+    """Write the valid rows and the quarantined rows (with reason) as two Parquet tables.
+
+    Returns rows per reason read back from the written tables, the valid rows under 'valid'.
+    """
+    checked = with_quarantine_reason(raw, country_codes)
+    checked.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(valid_path)
+    checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    spark = raw.sparkSession
+    valid = spark.read.parquet(valid_path).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("valid").alias("reason"), "rows"
+    )
+    held = spark.read.parquet(quarantine_path).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    return held.unionByName(valid)
+
+
 def country_code_validation(raw: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Sale country codes missing from the dictionary, their sales and a suggested code.
 
@@ -98,7 +116,14 @@ def artist_name_variants(raw: DataFrame) -> DataFrame:
 
 
 def run_quarantine_invalid_sales(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine_invalid_sales(read_sale_events(spark, root), read_country_codes(spark, root))
+    """Writes both tables under the checkpoint folder and returns the quarantined rows."""
+    from marketlake.session import scratch_folder
+
+    base = scratch_folder(spark, "quarantine")
+    write_quarantine(
+        read_sale_events(spark, root), read_country_codes(spark, root), f"{base}/valid", f"{base}/quarantined"
+    )
+    return spark.read.parquet(f"{base}/quarantined").select(*SALE_EVENTS.fieldNames(), "reason")
 
 
 def run_country_code_validation(spark: SparkSession, root: str) -> DataFrame:

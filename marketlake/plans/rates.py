@@ -23,21 +23,26 @@ def latest_usd_rates(rates: DataFrame) -> DataFrame:
     ).select(*RATE_COLUMNS)
 
 
-def upsert_latest_rates(spark: SparkSession, deliveries: DataFrame, table: str) -> DataFrame:
+def upsert_latest_rates(
+    spark: SparkSession, deliveries: DataFrame, namespace: str, table: str, location: str
+) -> DataFrame:
     """Merge new rate deliveries into the rates table keyed by currency and day.
 
+    A later revision replaces the stored rate of its day; days not in the delivery keep theirs.
     The merged result is checkpointed into the shared checkpoint folder before it replaces the
     table, so the overwrite never reads the files it is replacing.
     """
     from marketlake.session import checkpoint_root
+    from marketlake.sinks.tables import write_table
 
     checkpoint_root(spark)
     merged = deliveries.select(*RATE_COLUMNS)
-    if spark.catalog.tableExists(table):
-        merged = spark.table(table).select(*RATE_COLUMNS).unionByName(merged)
+    name = f"{namespace}.{table}"
+    if spark.catalog.tableExists(name):
+        merged = spark.table(name).select(*RATE_COLUMNS).unionByName(merged)
     latest = latest_usd_rates(merged).checkpoint(eager=True)
-    latest.write.mode("overwrite").saveAsTable(table)
-    return spark.table(table)
+    write_table(latest, namespace, table, location)
+    return spark.table(name)
 
 
 def daily_rate_calendar(latest: DataFrame) -> DataFrame:
@@ -99,12 +104,25 @@ def usd_amount_reconciliation(raw: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+# Deliveries published before this instant form the first upsert, the rest the second.
+SECOND_DELIVERY_FROM = "2021-04-15 00:00:00"
+
+
 def run_latest_usd_rates(spark: SparkSession, root: str) -> DataFrame:
-    return latest_usd_rates(read_usd_rates(spark, root))
+    """Upserts the rate rows into a fresh rates table in two deliveries, by publication time,
+    so revisions published later replace rates stored by the first delivery."""
+    from marketlake.session import scratch_folder
+
+    location = scratch_folder(spark, "usd-rates")
+    spark.sql("DROP TABLE IF EXISTS rates.usd_rates")
+    rates = read_usd_rates(spark, root)
+    first = F.col("published_at") < F.to_timestamp(F.lit(SECOND_DELIVERY_FROM))
+    upsert_latest_rates(spark, rates.filter(first), "rates", "usd_rates", location)
+    return upsert_latest_rates(spark, rates.filter(~first), "rates", "usd_rates", location)
 
 
 def run_usd_amount_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return usd_amount_reconciliation(read_sale_events(spark, root), run_latest_usd_rates(spark, root))
+    return usd_amount_reconciliation(read_sale_events(spark, root), latest_usd_rates(read_usd_rates(spark, root)))
 
 
 # Reference statements in DuckDB SQL, over the raw tables.

@@ -140,6 +140,17 @@ def weekly_country_trend(sales: DataFrame) -> DataFrame:
     return weeks.withColumn("change_usd", (F.col("week_usd") - previous).cast("decimal(38,9)"))
 
 
+def country_facts_by_month(sales: DataFrame) -> DataFrame:
+    """Spend per country and calendar month: sales, exact total and exact mean sale.
+
+    Sales without a date form their own NULL month, so each country's months add up to its
+    lookup count.
+    """
+    return sales.groupBy("country_code", F.trunc("datetime", "month").alias("month")).agg(
+        rows().alias("sales"), money_sum().alias("total_usd"), money_mean().alias("average_sale_usd")
+    )
+
+
 def name_your_price_by_country(raw_unique: DataFrame) -> DataFrame:
     """Sales without an asking price (price 0) per country, and the mean dollar amount paid."""
     return (
@@ -216,6 +227,10 @@ def run_weekly_country_trend(spark: SparkSession, root: str) -> DataFrame:
     return weekly_country_trend(sales_layers(read_sale_events(spark, root)).sales)
 
 
+def run_country_facts_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return country_facts_by_month(sales_layers(read_sale_events(spark, root)).sales)
+
+
 def run_name_your_price_by_country(spark: SparkSession, root: str) -> DataFrame:
     return name_your_price_by_country(raw_rows_with_unique_ids(read_sale_events(spark, root)))
 
@@ -306,6 +321,10 @@ WEEKLY_COUNTRY_TREND_SQL = R.with_sales(
           FROM sales WHERE datetime IS NOT NULL GROUP BY 1, 2) t
     """
 )
+COUNTRY_FACTS_BY_MONTH_SQL = R.with_sales(
+    f"SELECT country_code, CAST(date_trunc('month', datetime) AS DATE) AS month, count(*) AS sales, "
+    f"{_SUM} AS total_usd, {R.money_mean('amount_paid_usd')} AS average_sale_usd FROM sales GROUP BY 1, 2"
+)
 NAME_YOUR_PRICE_BY_COUNTRY_SQL = R.with_sales(
     f"SELECT country_code, count(*) AS sales, {R.money_mean('amount_paid_usd')} AS avg_paid_usd "
     "FROM raw_unique WHERE country_code IS NOT NULL AND item_price = 0 GROUP BY 1"

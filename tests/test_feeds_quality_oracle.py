@@ -24,3 +24,36 @@ def test_matches_reference_sql(spark, folder, name):
     run, sql = CASES[name]
     root = table_dir(folder)
     assert_same_rows(run(spark, root).collect(), duck(root, sql))
+
+
+def test_quarantine_tables_and_counts(spark, scratch):
+    from marketlake.sources.tables import read_country_codes, read_sale_events
+
+    root = table_dir("odd")
+    raw = read_sale_events(spark, root)
+    counts = {
+        r.reason: r.rows
+        for r in quality.write_quarantine(
+            raw, read_country_codes(spark, root), f"{scratch}/valid", f"{scratch}/held"
+        ).collect()
+    }
+    expected = {}
+    for row in duck(root, quality.QUARANTINE_INVALID_SALES_SQL):
+        expected[row[-1]] = expected.get(row[-1], 0) + 1
+    assert {k: v for k, v in counts.items() if k != "valid"} == expected
+    assert sum(counts.values()) == raw.count()
+    assert set(expected) <= set(quality.QUARANTINE_REASONS)
+
+
+def test_rate_upsert_keeps_latest_revision(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from marketlake.sources.tables import read_usd_rates
+
+    root = table_dir("odd")
+    rates_in = read_usd_rates(spark, root)
+    late = F.col("published_at") >= F.to_timestamp(F.lit("2021-04-15 00:00:00"))
+    spark.sql("DROP TABLE IF EXISTS upsert_test.rates")
+    rates.upsert_latest_rates(spark, rates_in.filter(~late), "upsert_test", "rates", f"{scratch}/rates")
+    merged = rates.upsert_latest_rates(spark, rates_in.filter(late), "upsert_test", "rates", f"{scratch}/rates")
+    assert_same_rows(merged.collect(), duck(root, rates.LATEST_USD_RATES_SQL))

@@ -20,6 +20,7 @@ CASES = {
     "name_your_price_by_country": (P.run_name_your_price_by_country, P.NAME_YOUR_PRICE_BY_COUNTRY_SQL),
     "physical_format_revenue": (P.run_physical_format_revenue, P.PHYSICAL_FORMAT_REVENUE_SQL),
     "repeated_rows_report": (P.run_repeated_rows_report, P.REPEATED_ROWS_REPORT_SQL),
+    "country_facts_by_month": (P.run_country_facts_by_month, P.COUNTRY_FACTS_BY_MONTH_SQL),
 }
 
 
