@@ -1,112 +1,85 @@
-"""Streaming id rule: per id prefix state that turns arriving sales into signed events.
+"""Streaming id rule: per id prefix state that turns arriving sales into signed updates.
 
 The batch rule removes every row of a prefix that occurs more than once. On a stream a prefix
 can repeat at any later time, so a sale that was counted must be taken back when its prefix
-repeats. `track_ids` keeps, per prefix, the number of rows seen and the first row's measures,
-in Spark's state store (partitioned by prefix, checkpointed, restored after a restart), and emits:
-
-- `sign = +1` with the row when a prefix is seen exactly once so far,
-- `sign = -1` with the stored measures when a counted prefix repeats (a retraction),
-- `sign = 0` for every other change of a repeated prefix.
-
-`id_rows` is the prefix's row count after the batch and `first_repeat` marks the batch in which
-it first exceeded one. Summing `sign` over any grouping gives the batch rule's counts at every
-point of the stream, whatever the order or lateness of the rows.
+repeats. `id_updates` keeps, per prefix, a built-in streaming aggregate in Spark's state store
+(partitioned by prefix, checkpointed, restored after a restart; nothing runs in Python):
+
+- `id_rows`: the rows seen so far,
+- the batch timestamp of its first row and the exact sum of the batch timestamps of all rows,
+- its first row (the columns in `payload`).
+
+Within one micro-batch `current_timestamp()` is the batch's own timestamp T, the same for every
+row, and larger than that of every earlier batch. After a batch touches a prefix with n rows in
+total, first seen at F and timestamp sum S, exactly one earlier row exists if and only if F < T
+and S = F + (n - 1) * T: removing one row at F leaves n - 1 rows none above T, summing to
+(n - 1) * T only if all sit at T. This gives, per touched prefix:
+
+- `sign = +1` and the row when the prefix has exactly one row (a new unambiguous sale),
+- `sign = -1` and the first row when it had exactly one row before this batch (a retraction),
+- `sign = 0` otherwise (still repeated, or new and repeated within the batch).
+
+`first_repeat` marks the batch in which a prefix first has more than one row. Summing `sign`
+over any grouping gives the batch rule's counts after every batch, in whatever order and however
+late the rows come. The output is in update mode: one row per prefix touched by the batch.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import functions as F
 
 from marketlake.operators.cleaning import clean_sales
-from marketlake.schemas import CLEAN_SALES_COLUMNS
-
-# The state function runs in Python workers; it travels by value so workers need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-CLEAN_SALES_SCHEMA = T.StructType(
-    [
-        T.StructField("intId", T.StringType()),
-        T.StructField("_id", T.StringType()),
-        T.StructField("datetime", T.DateType()),
-        T.StructField("country_code", T.StringType()),
-        T.StructField("ST", T.StringType()),
-        T.StructField("IT", T.StringType()),
-        T.StructField("item_price", T.DoubleType()),
-        T.StructField("amount_paid_usd", T.DoubleType()),
-        T.StructField("currency", T.StringType()),
-        T.StructField("AOF", T.StringType()),
-        T.StructField("art_id", T.DoubleType()),
-        T.StructField("releases", T.DoubleType()),
-        T.StructField("artist_name", T.StringType()),
-        T.StructField("album_title", T.StringType()),
-    ]
-)
-
-EVENT_SCHEMA = T.StructType(
-    CLEAN_SALES_SCHEMA.fields
-    + [
-        T.StructField("sign", T.IntegerType()),
-        T.StructField("id_rows", T.LongType()),
-        T.StructField("first_repeat", T.BooleanType()),
-    ]
-)
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("id_rows", T.LongType()),
-        T.StructField("country_code", T.StringType()),
-        T.StructField("artist_name", T.StringType()),
-        T.StructField("amount_paid_usd", T.DoubleType()),
+
+# Columns that reports built on the signed updates need from a prefix's first row.
+FACT_PAYLOAD = ["country_code", "artist_name", "amount_paid_usd"]
+
+_MS = "decimal(38,0)"
+
+
+def _batch_ms():
+    return F.unix_millis(F.current_timestamp())
+
+
+def id_updates(raw_stream: DataFrame, payload: list[str] | None = None) -> DataFrame:
+    """Signed per-prefix updates of a raw sales stream (see the module notes)."""
+    payload = list(payload or [])
+    clean = clean_sales(raw_stream).withColumn("_batch_ms", _batch_ms())
+    aggregates = [
+        F.count(F.lit(1)).alias("id_rows"),
+        F.min("_batch_ms").alias("_first_ms"),
+        F.max("_batch_ms").alias("_last_ms"),
+        F.sum(F.col("_batch_ms").cast(_MS)).alias("_ms_sum"),
     ]
-)
-
-_EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
-
-
-def _none_if_missing(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
-
-
-def _events(key, batches, state):
-    """Per prefix and micro-batch: update the row count and emit at most one event."""
-    frames = [b for b in batches if len(b)]
-    n = sum(len(b) for b in frames)
-    if n == 0:
-        return
-    prev = state.get if state.exists else (0, None, None, None)
-    before, total = prev[0], prev[0] + n
-    out = {c: [None] for c in _EVENT_COLUMNS}
-    out["intId"] = [key[0]]
-    out["id_rows"] = [total]
-    if before == 0 and n == 1:
-        row = frames[0].iloc[0]
-        for c in CLEAN_SALES_COLUMNS:
-            out[c] = [_none_if_missing(row[c])]
-        out["sign"], out["first_repeat"] = [1], [False]
-        state.update(
-            (1, _none_if_missing(row["country_code"]), _none_if_missing(row["artist_name"]),
-             _none_if_missing(row["amount_paid_usd"]))
-        )
-    elif before == 1:
-        out["country_code"], out["artist_name"], out["amount_paid_usd"] = [prev[1]], [prev[2]], [prev[3]]
-        out["sign"], out["first_repeat"] = [-1], [True]
-        state.update((total, None, None, None))
-    else:
-        out["sign"], out["first_repeat"] = [0], [before < 2]
-        state.update((total, None, None, None))
-    yield pd.DataFrame(out, columns=_EVENT_COLUMNS)
-
-
-def track_ids(raw_stream: DataFrame) -> DataFrame:
-    """Signed id events of a raw sales stream (see the module notes)."""
-    clean = clean_sales(raw_stream)
-    return clean.groupBy("intId").applyInPandasWithState(
-        _events, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    if payload:
+        aggregates.append(F.min_by(F.struct(*payload), "_batch_ms").alias("_first"))
+    per_id = clean.groupBy("intId").agg(*aggregates)
+
+    now = _batch_ms()
+    n = F.col("id_rows")
+    first = F.col("_first_ms")
+    once_before = (
+        (n >= 2)
+        & (first < now)
+        & (F.col("_ms_sum") == first.cast(_MS) + (n - 1).cast(_MS) * now.cast(_MS))
+    )
+    sign = F.when(n == 1, 1).when(once_before, -1).otherwise(0).cast("int")
+    first_repeat = ((n >= 2) & (first == now)) | once_before
+    return per_id.select(
+        "intId",
+        "id_rows",
+        sign.alias("sign"),
+        first_repeat.alias("first_repeat"),
+        (F.col("_last_ms") == now).alias("clock_ok"),
+        *[F.col(f"_first.{c}").alias(c) for c in payload],
     )
+
+
+def require_monotone_clock(updates: DataFrame) -> None:
+    """Fail the batch if a touched prefix has rows stamped after this batch's timestamp.
+
+    That only happens when the driver's clock went backwards across a restart; failing keeps the
+    signed counts exact instead of silently misreading which rows are new.
+    """
+    if updates.filter(~F.col("clock_ok")).limit(1).count() > 0:
+        raise RuntimeError("the micro-batch timestamp is older than an earlier batch's")

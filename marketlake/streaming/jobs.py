@@ -15,13 +15,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.columns import epoch_to_date, exact_mean, to_money
-from marketlake.schemas import CLEAN_SALES_COLUMNS, SALE_EVENTS
+from marketlake.schemas import CLEAN_SALES_COLUMNS, CLEAN_SALES_SCHEMA, SALE_EVENTS
 from marketlake.sources.csv import CSV_OPTIONS, EMPTY_FIELD_MARK, restore_empty_strings
-from marketlake.streaming.ids import track_ids
-from marketlake.streaming.tables import latest_batch, latest_per_key, write_batch
+from marketlake.streaming.ids import FACT_PAYLOAD, id_updates, require_monotone_clock
+from marketlake.streaming.tables import latest_batch, latest_per_key, read_log, snapshot_before, write_batch
 
 # By default a day's totals stay open for the life of the query, so a late row always adds to its
 # own day; the state is one row per country and day. A delay such as "5 days" bounds the state
@@ -68,16 +69,39 @@ def read_landed(spark: SparkSession, landed_path: str) -> DataFrame:
     return spark.read.schema(SALE_EVENTS).parquet(landed_path)
 
 
-def _signed_totals(events: DataFrame, keys: list[str]) -> DataFrame:
-    """Sums of signed events; amounts are negated for retractions, which keeps them exact decimals."""
-    live = events.filter((F.col("sign") != 0) & F.col("country_code").isNotNull())
+def _signed_totals(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """Sums of signed updates; amounts are negated for retractions, which keeps them exact decimals."""
+    live = updates.filter((F.col("sign") != 0) & F.col("country_code").isNotNull())
+    amount = to_money("amount_paid_usd")
     return live.groupBy(*keys).agg(
         F.sum("sign").cast("long").alias("_rows"),
-        F.sum(F.when(F.col("sign") > 0, to_money("amount_paid_usd")).otherwise(-to_money("amount_paid_usd"))).alias("_total"),
+        F.sum(F.when(F.col("sign") > 0, amount).otherwise(-amount)).alias("_total"),
         F.sum(F.when(F.col("amount_paid_usd").isNotNull(), F.col("sign")).otherwise(0)).cast("long").alias("_amounts"),
     )
 
 
+def _fold_totals(updates: DataFrame, path: str, batch_id: int, keys: list[str]) -> None:
+    """Add one batch's signed totals to the previous snapshot and write the new snapshot.
+
+    The previous snapshot is the newest batch folder before this batch, so a retried batch
+    reads the same input and rewrites the same folder.
+    """
+    updates.persist()
+    try:
+        require_monotone_clock(updates)
+        delta = _signed_totals(updates, keys)
+        previous = snapshot_before(updates.sparkSession, path, batch_id, delta.schema)
+        merged = previous.unionByName(delta)
+        totals = merged.groupBy(*keys).agg(
+            F.sum("_rows").cast("long").alias("_rows"),
+            F.sum("_total").cast("decimal(38,9)").alias("_total"),
+            F.sum("_amounts").cast("long").alias("_amounts"),
+        )
+        write_batch(totals, path, batch_id)
+    finally:
+        updates.unpersist()
+
+
 def _finish(totals: DataFrame, key_cols: list, total_name: str, mean_name: str, with_rows: bool) -> DataFrame:
     has = F.col("_amounts") > 0
     total = F.when(has, F.col("_total")).cast("decimal(38,9)")
@@ -88,14 +112,10 @@ def _finish(totals: DataFrame, key_cols: list, total_name: str, mean_name: str,
     return totals.filter(F.col("_rows") > 0).select(*cols)
 
 
-def _start_complete_table(
-    table: DataFrame, path: str, checkpoint: str, available_now: bool, interval: str
+def _start_updates(
+    updates: DataFrame, handle, checkpoint: str, available_now: bool, interval: str
 ) -> StreamingQuery:
-    writer = (
-        table.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch(df, path, batch_id))
-    )
+    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle)
     return _trigger(writer, available_now, interval).start()
 
 
@@ -104,12 +124,27 @@ def start_country_facts(
     available_now: bool = True, interval: str = "30 seconds", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Country spend over the sales seen so far, every row of a repeated prefix excluded."""
-    totals = _signed_totals(track_ids(sale_event_stream(spark, watch_folder, max_files_per_trigger)), ["country_code"])
-    return _start_complete_table(totals, path, checkpoint, available_now, interval)
+    updates = id_updates(sale_event_stream(spark, watch_folder, max_files_per_trigger), FACT_PAYLOAD)
+    return _start_updates(
+        updates, lambda df, batch_id: _fold_totals(df, path, batch_id, ["country_code"]),
+        checkpoint, available_now, interval,
+    )
+
+
+def _totals_schema(keys: list[str]) -> T.StructType:
+    return T.StructType(
+        [T.StructField(k, T.StringType()) for k in keys]
+        + [
+            T.StructField("_rows", T.LongType()),
+            T.StructField("_total", T.DecimalType(38, 9)),
+            T.StructField("_amounts", T.LongType()),
+        ]
+    )
 
 
 def read_country_facts(spark: SparkSession, path: str) -> DataFrame:
-    return _finish(latest_batch(spark, path), [F.col("country_code")], "total_sales_usd", "average_sale_usd", True)
+    totals = latest_batch(spark, path, _totals_schema(["country_code"]))
+    return _finish(totals, [F.col("country_code")], "total_sales_usd", "average_sale_usd", True)
 
 
 def start_artist_facts(
@@ -117,14 +152,26 @@ def start_artist_facts(
     available_now: bool = True, interval: str = "30 seconds", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Revenue and mean sale per country and artist over the sales seen so far."""
-    events = track_ids(sale_event_stream(spark, watch_folder, max_files_per_trigger))
-    totals = _signed_totals(events, ["country_code", "artist_name"])
-    return _start_complete_table(totals, path, checkpoint, available_now, interval)
+    updates = id_updates(sale_event_stream(spark, watch_folder, max_files_per_trigger), FACT_PAYLOAD)
+    return _start_updates(
+        updates, lambda df, batch_id: _fold_totals(df, path, batch_id, ["country_code", "artist_name"]),
+        checkpoint, available_now, interval,
+    )
 
 
 def read_artist_facts(spark: SparkSession, path: str) -> DataFrame:
     keys = [F.col("country_code"), F.col("artist_name").alias("artist")]
-    return _finish(latest_batch(spark, path), keys, "total_sales_usd", "avg_sales_usd", False)
+    totals = latest_batch(spark, path, _totals_schema(["country_code", "artist_name"]))
+    return _finish(totals, keys, "total_sales_usd", "avg_sales_usd", False)
+
+
+def _write_checked(updates: DataFrame, rows: DataFrame, path: str, batch_id: int) -> None:
+    updates.persist()
+    try:
+        require_monotone_clock(updates)
+        write_batch(rows, path, batch_id)
+    finally:
+        updates.unpersist()
 
 
 def start_duplicate_ids(
@@ -132,22 +179,34 @@ def start_duplicate_ids(
     available_now: bool = True, interval: str = "30 seconds", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Repeated prefixes with their row counts; `first_repeat` rows are the alerts."""
-    events = track_ids(sale_event_stream(spark, watch_folder, max_files_per_trigger))
-    repeated = events.filter(F.col("id_rows") > 1).select(
-        "intId", F.col("id_rows").alias("count"), "first_repeat"
-    )
-    writer = repeated.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now, interval).start(path)
+    updates = id_updates(sale_event_stream(spark, watch_folder, max_files_per_trigger))
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        repeated = df.filter(F.col("id_rows") > 1).select(
+            "intId", F.col("id_rows").alias("count"), "first_repeat"
+        )
+        _write_checked(df, repeated, path, batch_id)
+
+    return _start_updates(updates, handle, checkpoint, available_now, interval)
+
+
+REPEATED_SCHEMA = T.StructType(
+    [
+        T.StructField("intId", T.StringType()),
+        T.StructField("count", T.LongType()),
+        T.StructField("first_repeat", T.BooleanType()),
+    ]
+)
 
 
 def read_duplicate_ids(spark: SparkSession, path: str) -> DataFrame:
-    """The latest count of every repeated prefix."""
-    return spark.read.parquet(path).groupBy("intId").agg(F.max("count").alias("count"))
+    """The latest count of every repeated prefix (counts only grow)."""
+    return read_log(spark, path, REPEATED_SCHEMA).groupBy("intId").agg(F.max("count").alias("count"))
 
 
 def read_repeat_alerts(spark: SparkSession, path: str) -> DataFrame:
-    """One alert per prefix: the micro-batch in which it first repeated."""
-    return spark.read.parquet(path).filter(F.col("first_repeat")).select("intId", "count")
+    """One alert per prefix: the count in the micro-batch where it first repeated."""
+    return read_log(spark, path, REPEATED_SCHEMA).filter(F.col("first_repeat")).select("intId", "count")
 
 
 def start_unique_sales(
@@ -155,20 +214,23 @@ def start_unique_sales(
     available_now: bool = True, interval: str = "30 seconds", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """The unambiguous sales, merged per batch: inserts for new prefixes, deletes on repeats."""
-    events = track_ids(sale_event_stream(spark, watch_folder, max_files_per_trigger))
-    changes = events.filter(F.col("sign") != 0).select(
-        *CLEAN_SALES_COLUMNS, (F.col("sign") < 0).alias("deleted")
-    )
-    writer = (
-        changes.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch(df, path, batch_id))
-    )
-    return _trigger(writer, available_now, interval).start()
+    payload = [c for c in CLEAN_SALES_COLUMNS if c != "intId"]
+    updates = id_updates(sale_event_stream(spark, watch_folder, max_files_per_trigger), payload)
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        changes = df.filter(F.col("sign") != 0).select(*CLEAN_SALES_COLUMNS, (F.col("sign") < 0).alias("deleted"))
+        _write_checked(df, changes, path, batch_id)
+
+    return _start_updates(updates, handle, checkpoint, available_now, interval)
+
+
+UNIQUE_CHANGES_SCHEMA = T.StructType(
+    CLEAN_SALES_SCHEMA.fields + [T.StructField("deleted", T.BooleanType())]
+)
 
 
 def read_unique_sales(spark: SparkSession, path: str) -> DataFrame:
-    return latest_per_key(spark, path, ["intId"]).select(*CLEAN_SALES_COLUMNS)
+    return latest_per_key(spark, path, ["intId"], UNIQUE_CHANGES_SCHEMA).select(*CLEAN_SALES_COLUMNS)
 
 
 def start_raw_daily_sales(
@@ -206,7 +268,17 @@ def start_raw_daily_sales(
     return _trigger(writer, available_now, interval).start()
 
 
+DAILY_SCHEMA = T.StructType(
+    [
+        T.StructField("country_code", T.StringType()),
+        T.StructField("sale_date", T.DateType()),
+        T.StructField("sales", T.LongType()),
+        T.StructField("total_usd", T.DecimalType(38, 9)),
+    ]
+)
+
+
 def read_raw_daily_sales(spark: SparkSession, path: str) -> DataFrame:
-    return latest_per_key(spark, path, ["country_code", "sale_date"]).select(
+    return latest_per_key(spark, path, ["country_code", "sale_date"], DAILY_SCHEMA).select(
         "country_code", "sale_date", "sales", "total_usd"
     )
