@@ -11,7 +11,7 @@ from marketlake.jobs.refresh import LAKE_CATEGORY, Layout
 from marketlake.jobs.transform import read_sales, transform_sales
 from marketlake.jobs.warehouse import load_warehouse_tables
 from marketlake.plans import layers, models
-from marketlake.plans import reference_sql as R
+from marketlake.plans import duckdb_sql as R
 from marketlake.schemas import SALES_TABLE
 from marketlake.session import scratch_folder
 from marketlake.sources.csv import read_csv
@@ -52,7 +52,7 @@ def run_build_sales_models(spark: SparkSession, root: str, namespace: str = DEFA
     return build_sales_models(spark, namespace, layout.warehouse_root)
 
 
-# Reference statements in DuckDB SQL, over the raw tables.
+# The same reports stated in DuckDB SQL over the raw tables; the tests compare the two.
 
 TRANSFORM_SALES_SQL = layers.SALES_WITH_COUNTRY_REF_SQL
 EXPORT_SALES_CSV_SQL = layers.SALES_WITH_COUNTRY_REF_SQL
@@ -67,7 +67,7 @@ LOAD_WAREHOUSE_TABLES_SQL = R.with_sales(
 
 
 def model_counts_sql(label: str = "model") -> str:
-    """Rows of each of the nine models, counted over their reference statements."""
+    """Rows of each of the nine models, counted over their DuckDB statements."""
     return "\nUNION ALL\n".join(
         f"SELECT '{name}' AS {label}, count(*) AS rows FROM ({getattr(models, name.upper() + '_SQL')}) t"
         for name in models.MODEL_NAMES

@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference SQL that the tests compare the Spark queries with.
+"""Shared pieces of the DuckDB statements that the tests compare the Spark reports with.
 
 Each report module states its own query as a top-level constant built from these pieces. They
 run over the raw tables registered as views under their own names (`sale_events`, ...). The SQL is

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import id_prefix, plain_decimal_to_double, text_to_epoch
 from marketlake.operators.aggregates import money_mean, money_sum, rows
-from marketlake.plans import reference_sql as R
+from marketlake.plans import duckdb_sql as R
 from marketlake.plans.models import sales_layers
 from marketlake.schemas import RAW_SALE_COLUMNS
 from marketlake.sources.tables import read_sale_events, read_sale_feed_text
@@ -100,7 +100,7 @@ def run_country_facts_both_feeds(spark: SparkSession, root: str) -> DataFrame:
     return country_facts_both_feeds(run_union_sale_feeds(spark, root).drop("source"))
 
 
-# Reference statements in DuckDB SQL, over the raw tables.
+# The same reports stated in DuckDB SQL over the raw tables; the tests compare the two.
 
 _PLAIN = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"
 

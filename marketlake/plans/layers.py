@@ -13,7 +13,7 @@ from marketlake.operators.dimensions import (
     numeric_intid,
     range_bucket_counts,
 )
-from marketlake.plans import reference_sql as R
+from marketlake.plans import duckdb_sql as R
 from marketlake.plans.models import sales_layers
 from marketlake.schemas import SALE_EVENTS
 from marketlake.sources.tables import read_sale_events
@@ -69,7 +69,7 @@ def run_preview_sales(spark: SparkSession, root: str) -> DataFrame:
     return preview_rows(read_sale_events(spark, root))
 
 
-# Reference statements in DuckDB SQL, over the raw tables.
+# The same reports stated in DuckDB SQL over the raw tables; the tests compare the two.
 
 CLEAN_SALES_SQL = R.with_sales("SELECT * FROM clean_sales")
 DUPLICATE_IDS_SQL = R.with_sales("SELECT intId, count FROM duplicate_ids")

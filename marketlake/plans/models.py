@@ -22,7 +22,7 @@ from marketlake.operators.aggregates import money_mean, money_sum
 from marketlake.operators.cleaning import clean_sales, unique_sales
 from marketlake.operators.dimensions import activity_cutoff, attach_country_ref, country_code_ref
 from marketlake.operators.ranking import winners_or_null
-from marketlake.plans import reference_sql as R
+from marketlake.plans import duckdb_sql as R
 from marketlake.sources.tables import read_sale_events
 
 ACTIVE_COUNTRY_MIN_SALES = 20
@@ -258,7 +258,7 @@ def run_complete_artist_by_country(spark: SparkSession, root: str) -> DataFrame:
     return _models(spark, root).complete_artist_by_country
 
 
-# Reference statements of the models in DuckDB SQL, over the raw tables.
+# The same models stated in DuckDB SQL over the raw tables; the tests compare the two.
 
 _MODEL_CTES = f"""
 stg_sales AS (

@@ -134,7 +134,7 @@ def run_artist_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return artist_name_variants(read_sale_events(spark, root))
 
 
-# Reference statements in DuckDB SQL, over the raw tables.
+# The same reports stated in DuckDB SQL over the raw tables; the tests compare the two.
 
 _RAW = ", ".join(f"s.{f.name}" for f in SALE_EVENTS.fields)
 

@@ -125,7 +125,7 @@ def run_usd_amount_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return usd_amount_reconciliation(read_sale_events(spark, root), latest_usd_rates(read_usd_rates(spark, root)))
 
 
-# Reference statements in DuckDB SQL, over the raw tables.
+# The same reports stated in DuckDB SQL over the raw tables; the tests compare the two.
 
 LATEST_CTE = """
 latest AS (

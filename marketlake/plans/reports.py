@@ -13,7 +13,7 @@ from marketlake.functions.columns import monday_of, to_money
 from marketlake.operators.aggregates import money_mean, money_sum, rows
 from marketlake.operators.cleaning import raw_rows_with_unique_ids
 from marketlake.operators.ranking import top_with_ties
-from marketlake.plans import reference_sql as R
+from marketlake.plans import duckdb_sql as R
 from marketlake.plans.models import sales_layers
 from marketlake.sources.tables import read_country_codes, read_sale_events
 
@@ -243,7 +243,7 @@ def run_repeated_rows_report(spark: SparkSession, root: str) -> DataFrame:
     return repeated_rows_report(read_sale_events(spark, root))
 
 
-# Reference statements in DuckDB SQL, over the raw tables.
+# The same reports stated in DuckDB SQL over the raw tables; the tests compare the two.
 
 _SUM = R.money_sum("amount_paid_usd")
 

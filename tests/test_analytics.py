@@ -88,7 +88,7 @@ def test_top_artists_within_bound(spark, sales_rows):
             assert name in names
 
 
-def _kmeans_reference(points, k):
+def _kmeans_brute_force(points, k):
     pts = sorted(points)
     xy = np.array([[p[2], p[3]] for p in pts])
     centers = xy[:k].copy()
@@ -114,7 +114,7 @@ def test_segments_match_brute_force(spark, folder):
         (r.ref, r.country_code, r.x, r.y)
         for r in segments.country_points(facts, layers.refs).collect()
     ]
-    expected = _kmeans_reference(pts, min(4, len(pts)))
+    expected = _kmeans_brute_force(pts, min(4, len(pts)))
     got = segments.run_country_spend_segments(spark, root).collect()
     assert len(got) == len(expected)
     for r in got:

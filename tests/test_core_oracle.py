@@ -1,4 +1,4 @@
-"""The core layers and the nine models agree with their DuckDB reference statements."""
+"""The core layers and the nine models agree with the same reports stated in DuckDB SQL."""
 
 import pytest
 
@@ -37,7 +37,7 @@ ORDERED = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_duckdb_statement(spark, folder, name):
     run, sql = CASES[name]
     root = table_dir(folder)
     actual = run(spark, root).collect()

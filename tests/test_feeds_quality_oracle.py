@@ -1,4 +1,4 @@
-"""Feed, quality and rate reports agree with their DuckDB reference statements."""
+"""Feed, quality and rate reports agree with the same reports stated in DuckDB SQL."""
 
 import pytest
 
@@ -20,7 +20,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_duckdb_statement(spark, folder, name):
     run, sql = CASES[name]
     root = table_dir(folder)
     assert_same_rows(run(spark, root).collect(), duck(root, sql))

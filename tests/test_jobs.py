@@ -41,7 +41,7 @@ def test_transform_outputs(spark, built):
     assert_same_rows(lookup.collect(), duck(root, L.COUNTRY_CODE_REF_SQL))
 
 
-def test_models_match_reference(spark, built):
+def test_models_match_duckdb_statements(spark, built):
     root, _, _, counts = built
     for name in M.MODEL_NAMES:
         got = spark.table(qualified("dev", name)).collect()

@@ -1,4 +1,4 @@
-"""Random small sale tables: every model equals its reference statement on the same rows."""
+"""Random small sale tables: every model equals its DuckDB statement on the same rows."""
 
 import duckdb
 import pyarrow as pa
@@ -38,7 +38,7 @@ def _table(rows):
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(ROW, min_size=1, max_size=40))
-def test_models_equal_reference(spark, rows):
+def test_models_equal_duckdb_statements(spark, rows):
     table = _table(rows)
     raw = spark.createDataFrame(table.to_pandas().astype(object).where(table.to_pandas().notna(), None), SALE_EVENTS)
     con = duckdb.connect()
