@@ -1,9 +1,15 @@
 """The transform job: the raw sales lake to the published sales table and the country lookup.
 
-The lookup is written first. Computing it needs only `_id` and `country_code`, so that pass reads
-two of the twenty raw columns. The sales pass then joins the written lookup, whose file size the
-planner knows, so the join is a broadcast chosen by size and the sales are never shuffled for it.
-Both outputs are also exported as CSV with a header, sales in at most `max_sales_files` files.
+Three passes over the lake, each reading only the columns it needs:
+
+1. the repeated id prefixes (`_id` only), written as a table,
+2. the country lookup (`_id`, `country_code`), anti-joined with the written prefixes,
+3. the sales (the ten cleaned columns), anti-joined with the prefixes and joined with the lookup.
+
+Writing the repeated prefixes and the lookup first means each is computed once, and the later
+joins read tables whose size the planner knows: they become broadcasts when the tables are small,
+and the sales are never shuffled to attach a country number. Both outputs are also exported as
+CSV with a header, sales in at most `max_sales_files` files.
 """
 
 from __future__ import annotations
@@ -12,9 +18,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators.cleaning import clean_sales, unique_sales
+from marketlake.operators.cleaning import clean_sales, duplicate_ids
 from marketlake.operators.dimensions import attach_country_ref, country_code_ref
-from marketlake.schemas import COUNTRY_REF_COLUMNS, SALES_COLUMNS
+from marketlake.schemas import CLEAN_SALES_COLUMNS, COUNTRY_REF_COLUMNS, SALES_COLUMNS
 from marketlake.sinks.csv import write_csv
 from marketlake.sources.landing import read_category
 
@@ -27,6 +33,7 @@ class TransformOutputs:
     lookup_path: str
     sales_csv_path: str
     lookup_csv_path: str
+    repeated_path: str
 
 
 def output_paths(out_root: str) -> TransformOutputs:
@@ -36,6 +43,7 @@ def output_paths(out_root: str) -> TransformOutputs:
         lookup_path=f"{root}/country_code_ref",
         sales_csv_path=f"{root}/csv/sales",
         lookup_csv_path=f"{root}/csv/country_code_ref",
+        repeated_path=f"{root}/duplicate_ids",
     )
 
 
@@ -48,8 +56,10 @@ def transform_sales(
 ) -> TransformOutputs:
     """Write the sales table, the lookup table and their CSV exports; each run replaces them."""
     paths = output_paths(out_root)
-    raw = read_category(spark, lake_root, category)
-    unique = unique_sales(clean_sales(raw))
+    clean = clean_sales(read_category(spark, lake_root, category))
+    duplicate_ids(clean).write.mode("overwrite").parquet(paths.repeated_path)
+    repeated = spark.read.parquet(paths.repeated_path).select("intId")
+    unique = clean.join(repeated, "intId", "left_anti").select(*CLEAN_SALES_COLUMNS)
     country_code_ref(unique).write.mode("overwrite").parquet(paths.lookup_path)
     refs = spark.read.parquet(paths.lookup_path).select(*COUNTRY_REF_COLUMNS)
     attach_country_ref(unique, refs).write.mode("overwrite").parquet(paths.sales_path)

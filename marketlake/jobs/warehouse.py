@@ -3,8 +3,9 @@
 `sales_partitioned` has one partition folder per `cc_ref`, so a filter on the country number
 reads only its folders. `sales_clustered` has the same partitions with rows stored sorted by
 artist inside each, for artist lookups within a country. Both copies are range-partitioned before
-the write, which spreads a busy country over several writers instead of one and keeps the number
-of files per folder in proportion to the folder's size.
+the write on a key that ends with the unique `intId`, which spreads a busy country, or a busy
+artist within one, over several writers instead of one, and keeps the number of files per folder
+in proportion to the folder's size.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def load_warehouse_tables(
         namespace, "sales_partitioned", f"{root}/sales_partitioned", partition_by=["cc_ref"],
     )
     write_table(
-        range_clustered(sales, ["cc_ref", "artist_name"], partitions),
+        range_clustered(sales, ["cc_ref", "artist_name", "intId"], partitions),
         namespace, "sales_clustered", f"{root}/sales_clustered", partition_by=["cc_ref"],
     )
     return warehouse_table_counts(spark, namespace)

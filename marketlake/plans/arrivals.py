@@ -7,7 +7,9 @@ later time; its lateness is the gap to the latest time seen before it.
 The running maximum over arrival order is computed as a blocked prefix scan, so no task ever
 holds more than one block: rows are cut into blocks of `block_rows` consecutive rows, each
 block's maximum is taken, the maxima are scanned in order (one row per block), and a window
-inside each block finishes the job. Every shuffle is keyed by block, whose size is bounded.
+inside each block finishes the job. Every shuffle is keyed by block, whose size is bounded; the
+rows are already partitioned by block for the window, so joining the per-block offsets back only
+moves the offsets.
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import epoch_to_date
-from marketlake.operators.sizing import broadcast_if_small
 from marketlake.sources.tables import table_path
 
 BLOCK_ROWS = 1_000_000
@@ -32,9 +33,7 @@ def previous_max_time(positioned: DataFrame, block_rows: int = BLOCK_ROWS) -> Da
     blocked = positioned.withColumn("_block", F.floor(F.col("_row") / block_rows).cast("long"))
     block_max = blocked.groupBy("_file", "_block").agg(F.max("utc_date").alias("_block_max"))
     before_block = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = broadcast_if_small(
-        block_max.select("_file", "_block", F.max("_block_max").over(before_block).alias("_offset"))
-    )
+    offsets = block_max.select("_file", "_block", F.max("_block_max").over(before_block).alias("_offset"))
     within = Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     local = blocked.withColumn("_local_max", F.max("utc_date").over(within))
     return (
