@@ -110,4 +110,6 @@ def range_bucket(x: Column | str, start: Column | int, end: Column | int, step:
     end = end if isinstance(end, Column) else F.lit(end)
     n_bounds = F.floor((end - start) / step) + 1
     below_or_at = F.floor((x - start) / step) + 1
-    return F.least(F.greatest(below_or_at, F.lit(0)), n_bounds).cast("long")
+    bucket = F.least(F.greatest(below_or_at, F.lit(0)), n_bounds).cast("long")
+    # greatest and least skip NULLs, so a NULL value is kept NULL explicitly.
+    return F.when(x.isNotNull(), bucket)
