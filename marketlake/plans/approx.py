@@ -15,8 +15,11 @@ from marketlake.sources.tables import read_sale_events
 
 # HyperLogLog++ relative standard deviation: 1% keeps the 5% bound at five standard deviations.
 DISTINCT_RSD = 0.01
-# Quantile sketch accuracy: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 100_000
+# Quantile sketch accuracy: rank error at most n / accuracy. Per-country medians allow 1% of n and
+# get ten times better; the global quantiles allow 0.1% and also get ten times better. A sketch
+# keeps on the order of `accuracy` samples per group and task, so the per-group one stays small.
+MEDIAN_ACCURACY = 1_000
+QUANTILE_ACCURACY = 10_000
 AMOUNT_QUANTILES = [0.5, 0.9, 0.99]
 
 
@@ -27,7 +30,7 @@ def approx_distinct_artists_by_country(sales: DataFrame, rsd: float = DISTINCT_R
     )
 
 
-def approx_median_sale_by_country(sales: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def approx_median_sale_by_country(sales: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """Per country with an amount: the number of amounts and an approximate median amount."""
     return (
         sales.groupBy("country_code")
