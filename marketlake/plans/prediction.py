@@ -1,4 +1,4 @@
-"""Predicting the dollar amount of a sale from its item, price, currency and country.
+"""Predicting the dollar amount of a sale from its price, currency and item type.
 
 The model is a robust ratio regression learned with Spark aggregations. A priced sale's dollar
 amount is its local price times the currency's dollar rate, plus whatever the buyer chose to pay
@@ -103,15 +103,18 @@ def baseline_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
     return joined.withColumn("baseline_usd", F.coalesce(F.col("_bv"), overall.scalar())).drop("_bc", "_bt", "_bv")
 
 
-def amount_model_quality(spark: SparkSession, raw: DataFrame, model: DataFrame) -> DataFrame:
+def _median_abs_error(prediction: str) -> F.Column:
+    return F.percentile_approx(F.abs(F.col(prediction) - F.col("amount_paid_usd")), 0.5, MEDIAN_ACCURACY)
+
+
+def amount_model_quality(raw: DataFrame, model: DataFrame) -> DataFrame:
     """Median absolute error of the model and of the baseline over test rows with an amount."""
     train, test = split_rows(raw)
     scored = baseline_predictions(train, predict_amount(model, test.filter(F.col("amount_paid_usd").isNotNull())))
-    med = lambda c: F.percentile_approx(F.abs(F.col(c) - F.col("amount_paid_usd")), 0.5, MEDIAN_ACCURACY)
     return scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
-        med("predicted_usd").alias("model_median_abs_error"),
-        med("baseline_usd").alias("baseline_median_abs_error"),
+        _median_abs_error("predicted_usd").alias("model_median_abs_error"),
+        _median_abs_error("baseline_usd").alias("baseline_median_abs_error"),
     )
 
 
@@ -125,4 +128,4 @@ def run_predict_amount_paid_usd(spark: SparkSession, root: str) -> DataFrame:
 def run_amount_model_quality(spark: SparkSession, root: str) -> DataFrame:
     raw = read_sale_events(spark, root)
     model = train_and_save(spark, raw, scratch_folder(spark, "amount-model"))
-    return amount_model_quality(spark, raw, model)
+    return amount_model_quality(raw, model)
