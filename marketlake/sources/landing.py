@@ -21,6 +21,12 @@ from marketlake.schemas import SALE_EVENTS
 from marketlake.sources.csv import read_csv
 from marketlake.sources.zipcsv import read_csv_zip
 
+
+def is_missing_path(err: AnalysisException) -> bool:
+    """Whether a read failed only because no file matched the path."""
+    return err.getCondition() == "PATH_NOT_FOUND"
+
+
 # Input formats by file suffix, in the order they are scanned.
 FORMAT_GLOBS = {
     "csv": "*.csv",
@@ -57,7 +63,7 @@ def read_landing_folder(spark: SparkSession, folder: str, schema: T.StructType =
         try:
             df = READERS[fmt](spark, f"{folder.rstrip('/')}/{pattern}", schema, with_source=True)
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            if is_missing_path(err):
                 continue
             raise
         parts.append(df.withColumn("_format", F.lit(fmt)))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake.sources.landing import is_missing_path
+
 BATCH_COLUMN = "batch_id"
 DELETED_COLUMN = "deleted"
 
@@ -34,7 +36,7 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(full).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        if is_missing_path(err):
             return spark.createDataFrame([], full)
         raise
 
