@@ -7,6 +7,7 @@ white space is kept, so reading an export back with `read_csv` returns equal val
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -25,7 +26,9 @@ def write_csv(df: DataFrame, path: str, max_files: int | None = None) -> str:
 
     `max_files` caps the number of data files. It is applied by a shuffle into that many
     partitions rather than by coalescing, so the work before the write keeps its parallelism.
+    The shuffle hashes the whole row: as even as round-robin, and repeatable on a retry without
+    the local sort Spark adds to make round-robin repeatable.
     """
-    out = df.repartition(max_files) if max_files else df
+    out = df.repartition(max_files, F.xxhash64(*df.columns)) if max_files else df
     out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
     return path
