@@ -77,5 +77,5 @@ def read_lookup(spark: SparkSession, paths: TransformOutputs) -> DataFrame:
 
 def export_sales_csv(spark: SparkSession, paths: TransformOutputs, max_sales_files: int = SALES_CSV_FILES) -> None:
     """Export the written sales and lookup as CSV folders with a header row, replacing them."""
-    write_csv(read_sales(spark, paths), paths.sales_csv_path, max_files=max_sales_files)
+    write_csv(read_sales(spark, paths), paths.sales_csv_path, max_files=max_sales_files, unique_key=["intId"])
     write_csv(read_lookup(spark, paths), paths.lookup_csv_path)

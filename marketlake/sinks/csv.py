@@ -21,14 +21,19 @@ WRITE_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, max_files: int | None = None) -> str:
+def write_csv(df: DataFrame, path: str, max_files: int | None = None, unique_key: list[str] | None = None) -> str:
     """Replace the folder at `path` with `df` as CSV files with a header row.
 
     `max_files` caps the number of data files. It is applied by a shuffle into that many
     partitions rather than by coalescing, so the work before the write keeps its parallelism.
-    The shuffle hashes the whole row: as even as round-robin, and repeatable on a retry without
-    the local sort Spark adds to make round-robin repeatable.
+    Given a `unique_key`, the shuffle hashes it: even, and repeatable on a retry. Otherwise rows
+    are dealt round-robin, which stays even when many rows are identical copies.
     """
-    out = df.repartition(max_files, F.xxhash64(*df.columns)) if max_files else df
+    if not max_files:
+        out = df
+    elif unique_key:
+        out = df.repartition(max_files, *[F.col(c) for c in unique_key])
+    else:
+        out = df.repartition(max_files)
     out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
     return path
