@@ -41,13 +41,21 @@ def restore_empty_strings(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def read_csv(spark: SparkSession, paths, schema: T.StructType, with_source: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, paths, schema: T.StructType, with_source: bool = False, multi_line: bool = True
+) -> DataFrame:
     """Rows of the CSV files at `paths` (files, folders or globs) in `schema`'s columns and types.
 
     Values that do not parse as their column's type become NULL. With `with_source` the base name
-    of each row's file is added as `_source_file`.
+    of each row's file is added as `_source_file`. `multi_line` allows quoted fields to hold line
+    breaks; exports known to have none can turn it off, which lets Spark split large files.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_FIELD_MARK).schema(schema)
+    reader = (
+        spark.read.options(**CSV_OPTIONS)
+        .option("multiLine", str(multi_line).lower())
+        .option("emptyValue", EMPTY_FIELD_MARK)
+        .schema(schema)
+    )
     df = reader.csv(paths)
     out = restore_empty_strings(df, schema)
     if with_source:

@@ -7,7 +7,9 @@ Markers such as `_SUCCESS`, unknown suffixes and files without data rows contrib
 
 A lake category is a Parquet folder `<lake_root>/<category>`. Landing either replaces the
 category or, given a batch id, replaces only that batch's subfolder, so appending a batch twice
-changes nothing and earlier batches are never rewritten.
+changes nothing and earlier batches are never rewritten. Landed rows keep their source file and
+format as two lineage columns; readers of the category select the declared columns, and the
+per-file row counts are read from the lineage columns instead of parsing the inputs again.
 """
 
 from __future__ import annotations
@@ -129,10 +131,12 @@ def ingest_sales_files(
 ) -> tuple[DataFrame, DataFrame]:
     """Land a folder of raw sales files as a lake category.
 
-    Returns the category read back and the data rows read per file. The counts come from a
-    second scan that reads no columns, which for Parquet touches only file footers.
+    Returns the category read back and the data rows read per file. The inputs are parsed once:
+    the counts come from the landed lineage columns.
     """
-    landing = read_landing_folder(spark, folder, schema)
-    land(landing.drop("_source_file", "_format"), lake_root, category, batch)
-    counts = ingest_row_counts(read_landing_folder(spark, folder, schema).select("_source_file", "_format"))
+    land(read_landing_folder(spark, folder, schema), lake_root, category, batch)
+    landed = spark.read.parquet(category_path(lake_root, category))
+    if batch is not None:
+        landed = landed.filter(F.col("batch") == str(batch))
+    counts = ingest_row_counts(landed.select("_source_file", "_format"))
     return read_category(spark, lake_root, category, schema), counts
