@@ -36,3 +36,15 @@ def test_item_type_shares_sum_to_one(spark):
     mix = P.run_item_type_mix_by_country(spark, table_dir("odd"))
     for row in mix.groupBy("country_code").sum("share").collect():
         assert abs(row[1] - 1.0) < 1e-9
+
+
+@pytest.mark.parametrize("name", ["daily_country_sales", "weekly_country_trend", "monthly_artist_revenue"])
+def test_dates_do_not_depend_on_the_session_time_zone(spark, name):
+    run, sql = CASES[name]
+    root = table_dir("odd")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        assert_same_rows(run(spark, root).collect(), duck(root, sql))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
