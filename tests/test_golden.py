@@ -13,7 +13,8 @@ from marketlake.operators.dimensions import activity_cutoff
 from marketlake.plans.models import all_models, sales_layers
 from marketlake.schemas import SALE_EVENTS
 
-# (_id, country_code, artist_name, amount_paid_usd); every other column is NULL.
+# Made-up sales for the test: (_id, country_code, artist_name, amount_paid_usd); every other
+# column is NULL.
 GOLDEN = [
     ("1.1&a", "US", "Ann", 10.0),
     ("1.2&a", "US", "Ann", 10.0),
