@@ -137,7 +137,10 @@ def weekly_country_trend(sales: DataFrame) -> DataFrame:
         .agg(F.coalesce(money_sum(), to_money(F.lit(0))).alias("week_usd"))
     )
     previous = F.lag("week_usd").over(Window.partitionBy("country_code").orderBy("week"))
-    return weeks.withColumn("change_usd", (F.col("week_usd") - previous).cast("decimal(38,9)"))
+    # Subtracting two decimal(38,9) values would widen past 38 digits and drop a place; sums of
+    # money fit in 37 digits, whose difference keeps all 9 places.
+    change = F.col("week_usd").cast("decimal(37,9)") - previous.cast("decimal(37,9)")
+    return weeks.withColumn("change_usd", change.cast("decimal(38,9)"))
 
 
 def country_facts_by_month(sales: DataFrame) -> DataFrame:
