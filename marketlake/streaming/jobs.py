@@ -230,7 +230,15 @@ UNIQUE_CHANGES_SCHEMA = T.StructType(
 
 
 def read_unique_sales(spark: SparkSession, path: str) -> DataFrame:
-    return latest_per_key(spark, path, ["intId"], UNIQUE_CHANGES_SCHEMA).select(*CLEAN_SALES_COLUMNS)
+    """Inserted sales whose prefix has not been deleted since.
+
+    A prefix is inserted at most once and deleted at most once after that (a repeated prefix
+    never becomes unambiguous again), so no ordering is needed: the inserts are anti-joined with
+    the deleted prefixes, a set as small as the repeats, instead of ranking the whole log by key.
+    """
+    log = read_log(spark, path, UNIQUE_CHANGES_SCHEMA)
+    deleted = log.filter(F.col("deleted")).select("intId")
+    return log.filter(~F.col("deleted")).join(deleted, "intId", "left_anti").select(*CLEAN_SALES_COLUMNS)
 
 
 def start_raw_daily_sales(
