@@ -116,3 +116,19 @@ def test_winner_missing_from_lookup(spark):
     )
     out = rows(complete_artist_by_country(refs, max_sales, max_avg))
     assert out == sorted([(0, "US", "A", "A"), (None, None, None, "Z")], key=repr)
+
+
+def test_thresholds_are_strict(spark):
+    # Made-up sales: four countries with exactly 20, 21, 100 and 101 unambiguous sales.
+    sizes = {"AA": 20, "BB": 21, "CC": 100, "DD": 101}
+    rows = []
+    for code, n in sizes.items():
+        for i in range(n):
+            values = {f.name: None for f in SALE_EVENTS.fields}
+            values.update(_id=f"{code}.{i}&x", country_code=code, artist_name="Ann", amount_paid_usd=1.0)
+            rows.append(tuple(values[f.name] for f in SALE_EVENTS.fields))
+    layers = sales_layers(spark.createDataFrame(rows, SALE_EVENTS))
+    m = all_models(layers.sales, layers.refs)
+    active = {r.country_code for r in m.stg_higher_activity_countries.select("country_code").distinct().collect()}
+    assert active == {"BB", "CC", "DD"}
+    assert [r.cc for r in m.country_facts_view.collect()] == ["DD"]
