@@ -10,7 +10,6 @@ for large ones. An archive must fit in one binary value (2 GiB), as `binaryFile`
 
 from __future__ import annotations
 
-import io
 import os
 import sys
 import zipfile
@@ -59,9 +58,9 @@ def _unpack(names):
             paths = batch.column("path").to_pylist()
             contents = batch.column("content")
             for i, path in enumerate(paths):
-                data = contents[i].as_buffer()
                 source = os.path.basename(path)
-                with zipfile.ZipFile(io.BytesIO(data)) as archive:
+                # A zero-copy, seekable view of the archive bytes Spark handed over.
+                with zipfile.ZipFile(pa.BufferReader(contents[i].as_buffer())) as archive:
                     with archive.open(_member(archive)) as stream:
                         reader = pacsv.open_csv(stream, read_options=read, parse_options=parse, convert_options=convert)
                         for block in reader:
