@@ -154,6 +154,16 @@ def country_facts_by_month(sales: DataFrame) -> DataFrame:
     )
 
 
+def artist_facts_all_countries(sales: DataFrame) -> DataFrame:
+    """Revenue and exact mean sale per country and artist over every country, active or not.
+
+    The batch statement of what the streaming artist facts keep current, for reconciling them.
+    """
+    return sales.groupBy("country_code", F.col("artist_name").alias("artist")).agg(
+        money_sum().alias("total_sales_usd"), money_mean().alias("avg_sales_usd")
+    )
+
+
 def name_your_price_by_country(raw_unique: DataFrame) -> DataFrame:
     """Sales without an asking price (price 0) per country, and the mean dollar amount paid."""
     return (
@@ -234,6 +244,10 @@ def run_country_facts_by_month(spark: SparkSession, root: str) -> DataFrame:
     return country_facts_by_month(sales_layers(read_sale_events(spark, root)).sales)
 
 
+def run_artist_facts_all_countries(spark: SparkSession, root: str) -> DataFrame:
+    return artist_facts_all_countries(sales_layers(read_sale_events(spark, root)).sales)
+
+
 def run_name_your_price_by_country(spark: SparkSession, root: str) -> DataFrame:
     return name_your_price_by_country(raw_rows_with_unique_ids(read_sale_events(spark, root)))
 
@@ -328,6 +342,10 @@ COUNTRY_FACTS_BY_MONTH_SQL = R.with_sales(
     f"SELECT country_code, CAST(date_trunc('month', datetime) AS DATE) AS month, count(*) AS sales, "
     f"{_SUM} AS total_usd, {R.money_mean('amount_paid_usd')} AS average_sale_usd FROM sales GROUP BY 1, 2"
 )
+ARTIST_FACTS_ALL_COUNTRIES_SQL = R.with_sales(
+    f"SELECT country_code, artist_name AS artist, {_SUM} AS total_sales_usd, "
+    f"{R.money_mean('amount_paid_usd')} AS avg_sales_usd FROM sales GROUP BY 1, 2"
+)
 NAME_YOUR_PRICE_BY_COUNTRY_SQL = R.with_sales(
     f"SELECT country_code, count(*) AS sales, {R.money_mean('amount_paid_usd')} AS avg_paid_usd "
     "FROM raw_unique WHERE country_code IS NOT NULL AND item_price = 0 GROUP BY 1"

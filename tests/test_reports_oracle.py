@@ -21,6 +21,7 @@ CASES = {
     "physical_format_revenue": (P.run_physical_format_revenue, P.PHYSICAL_FORMAT_REVENUE_SQL),
     "repeated_rows_report": (P.run_repeated_rows_report, P.REPEATED_ROWS_REPORT_SQL),
     "country_facts_by_month": (P.run_country_facts_by_month, P.COUNTRY_FACTS_BY_MONTH_SQL),
+    "artist_facts_all_countries": (P.run_artist_facts_all_countries, P.ARTIST_FACTS_ALL_COUNTRIES_SQL),
 }
 
 
