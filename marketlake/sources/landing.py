@@ -54,16 +54,33 @@ READERS = {
 }
 
 
-def read_landing_folder(spark: SparkSession, folder: str, schema: T.StructType = SALE_EVENTS) -> DataFrame:
+def format_of(path: str) -> str | None:
+    """The input format a file name's suffix names, or None for unknown files."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    for fmt in sorted(FORMAT_GLOBS, key=len, reverse=True):
+        if name.endswith("." + fmt):
+            return fmt
+    return None
+
+
+def read_landing_folder(
+    spark: SparkSession, folder: str, schema: T.StructType = SALE_EVENTS, name_prefix: str = ""
+) -> DataFrame:
     """All data rows of the folder's files, with `_source_file` and `_format` columns.
 
-    A format without any file in the folder is skipped; the result has no rows when no format
-    has a file.
+    `folder` may also be a single file, read by its suffix. With `name_prefix`, only files whose
+    names start with it are read. A format without any matching file is skipped; the result has
+    no rows when no format has a file.
     """
+    single = format_of(folder)
+    if single is not None:
+        targets = {single: folder}
+    else:
+        targets = {fmt: f"{folder.rstrip('/')}/{name_prefix}{pattern}" for fmt, pattern in FORMAT_GLOBS.items()}
     parts = []
-    for fmt, pattern in FORMAT_GLOBS.items():
+    for fmt, target in targets.items():
         try:
-            df = READERS[fmt](spark, f"{folder.rstrip('/')}/{pattern}", schema, with_source=True)
+            df = READERS[fmt](spark, target, schema, with_source=True)
         except AnalysisException as err:
             if is_missing_path(err):
                 continue
@@ -128,13 +145,14 @@ def ingest_sales_files(
     category: str = "lake",
     batch: str | None = None,
     schema: T.StructType = SALE_EVENTS,
+    name_prefix: str = "",
 ) -> tuple[DataFrame, DataFrame]:
-    """Land a folder of raw sales files as a lake category.
+    """Land a folder of raw sales files (or one file) as a lake category.
 
     Returns the category read back and the data rows read per file. The inputs are parsed once:
     the counts come from the landed lineage columns.
     """
-    land(read_landing_folder(spark, folder, schema), lake_root, category, batch)
+    land(read_landing_folder(spark, folder, schema, name_prefix), lake_root, category, batch)
     landed = spark.read.parquet(category_path(lake_root, category))
     if batch is not None:
         landed = landed.filter(F.col("batch") == str(batch))

@@ -161,3 +161,16 @@ def test_zip_with_two_members_is_rejected(spark, scratch):
         z.writestr("b.csv", "_id\n2\n")
     with pytest.raises(Exception):
         read_csv_zip(spark, f"{scratch}/bad/*.zip", SALE_EVENTS).collect()
+
+
+def test_single_files_and_name_prefixes(spark, scratch):
+    df = odd_rows(spark)
+    build_landing(spark, f"{scratch}/landing", df)
+    one_zip = _data_files(f"{scratch}/landing", ".zip")[0]
+    from_zip = read_landing_folder(spark, one_zip)
+    assert from_zip.count() > 0 and {r._format for r in from_zip.select("_format").distinct().collect()} == {"zip"}
+    packed = read_landing_folder(spark, f"{scratch}/landing", name_prefix="packed-")
+    assert {r._format for r in packed.select("_format").distinct().collect()} == {"csv.gz"}
+    assert read_landing_folder(spark, f"{scratch}/landing", name_prefix="nothing-").count() == 0
+    lake, counts = ingest_sales_files(spark, one_zip, f"{scratch}/lake")
+    assert lake.count() == from_zip.count() == counts.first().rows
