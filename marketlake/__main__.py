@@ -2,6 +2,10 @@
 
     python -m marketlake full-refresh --input IN --lake LAKE --namespace prod
     python -m marketlake append --input IN --batch 2021-06 --lake LAKE --namespace prod
+    python -m marketlake ingest --input IN --lake LAKE [--prefix sales] [--batch B]
+    python -m marketlake transform --lake LAKE
+    python -m marketlake load-warehouse --lake LAKE --namespace prod
+    python -m marketlake build-models --lake LAKE --namespace prod
     python -m marketlake report country_facts --tables RAW --out OUT
 
 On a cluster, ship the package with `spark-submit --py-files marketlake.zip` and submit this
@@ -14,8 +18,12 @@ from __future__ import annotations
 import argparse
 import importlib
 
-from marketlake.jobs.refresh import append_and_refresh, full_refresh
+from marketlake.jobs.build_models import build_sales_models
+from marketlake.jobs.refresh import LAKE_CATEGORY, Layout, append_and_refresh, full_refresh
+from marketlake.jobs.transform import output_paths, transform_sales
+from marketlake.jobs.warehouse import load_warehouse_tables
 from marketlake.session import build_session
+from marketlake.sources.landing import ingest_sales_files
 
 # Modules holding `run_<report>(spark, tables_dir)` functions, searched in this order.
 REPORT_MODULES = [
@@ -53,6 +61,18 @@ def parser() -> argparse.ArgumentParser:
     add.add_argument("--batch", required=True)
     add.add_argument("--lake", required=True)
     add.add_argument("--namespace", default="dev")
+    ingest = sub.add_parser("ingest", help="land raw files as the lake category")
+    ingest.add_argument("--input", required=True)
+    ingest.add_argument("--lake", required=True)
+    ingest.add_argument("--prefix", default="")
+    ingest.add_argument("--batch")
+    transform = sub.add_parser("transform", help="write sales, lookup and CSV exports from the lake")
+    transform.add_argument("--lake", required=True)
+    for name, text in (("load-warehouse", "register tables and write the partitioned copies"),
+                       ("build-models", "build the nine models")):
+        step = sub.add_parser(name, help=text)
+        step.add_argument("--lake", required=True)
+        step.add_argument("--namespace", default="dev")
     report = sub.add_parser("report", help="compute a report from a folder of raw tables")
     report.add_argument("name")
     report.add_argument("--tables", required=True)
@@ -67,6 +87,17 @@ def main(argv: list[str] | None = None) -> None:
         full_refresh(spark, args.input, args.lake, args.namespace).show(truncate=False)
     elif args.command == "append":
         append_and_refresh(spark, args.input, args.batch, args.lake, args.namespace).show(truncate=False)
+    elif args.command == "ingest":
+        _, counts = ingest_sales_files(spark, args.input, args.lake, LAKE_CATEGORY, args.batch, name_prefix=args.prefix)
+        counts.show(truncate=False)
+    elif args.command == "transform":
+        layout = Layout(args.lake)
+        transform_sales(spark, layout.lake_root, layout.out_root, LAKE_CATEGORY)
+    elif args.command == "load-warehouse":
+        layout = Layout(args.lake)
+        load_warehouse_tables(spark, output_paths(layout.out_root), args.namespace, layout.warehouse_root).show()
+    elif args.command == "build-models":
+        build_sales_models(spark, args.namespace, Layout(args.lake).warehouse_root).show()
     else:
         find_report(args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
 

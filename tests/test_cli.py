@@ -18,3 +18,24 @@ def test_commands_parse():
     assert (args.command, args.batch, args.namespace) == ("append", "b1", "dev")
     args = parser().parse_args(["report", "country_facts", "--tables", "t", "--out", "o"])
     assert (args.name, args.tables, args.out) == ("country_facts", "t", "o")
+
+
+def test_step_commands_parse():
+    p = parser()
+    args = p.parse_args(["ingest", "--input", "in", "--lake", "lake", "--prefix", "sales"])
+    assert (args.command, args.prefix, args.batch) == ("ingest", "sales", None)
+    assert p.parse_args(["transform", "--lake", "lake"]).command == "transform"
+    assert p.parse_args(["build-models", "--lake", "lake", "--namespace", "prod"]).namespace == "prod"
+
+
+def test_steps_run_end_to_end(tmp_path):
+    import os
+
+    from marketlake.__main__ import main
+
+    raw = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "sale_events.parquet")
+    lake = str(tmp_path / "lake")
+    main(["ingest", "--input", raw, "--lake", lake])
+    main(["transform", "--lake", lake])
+    main(["load-warehouse", "--lake", lake, "--namespace", "cli"])
+    main(["build-models", "--lake", lake, "--namespace", "cli"])
