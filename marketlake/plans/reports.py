@@ -13,6 +13,7 @@ from marketlake.functions.columns import monday_of, to_money
 from marketlake.operators.aggregates import money_mean, money_sum, rows
 from marketlake.operators.cleaning import raw_rows_with_unique_ids
 from marketlake.operators.ranking import top_with_ties
+from marketlake.operators.sizing import broadcast_if_small
 from marketlake.plans import duckdb_sql as R
 from marketlake.plans.models import sales_layers
 from marketlake.sources.tables import read_country_codes, read_sale_events
@@ -154,6 +155,26 @@ def country_facts_by_month(sales: DataFrame) -> DataFrame:
     )
 
 
+def country_facts_named(facts: DataFrame, refs: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """Country spend with the country's code, name, local currency and EU membership.
+
+    Codes missing from the dictionary keep NULL name, currency and membership. The dictionary is
+    joined by broadcast after a row-count check; the facts are one row per country already.
+    """
+    lookup = refs.select(F.col("cc_ref").alias("ref"), "country_code")
+    dictionary = broadcast_if_small(
+        country_codes.select(F.col("code").alias("country_code"), "name", F.col("currency").alias("local_currency"), "eu_member")
+    )
+    return (
+        facts.join(lookup, "ref", "left")
+        .join(dictionary, "country_code", "left")
+        .select(
+            "ref", "country_code", "name", "local_currency", "eu_member",
+            "total_transactions", "average_sale_usd", "total_sales_usd",
+        )
+    )
+
+
 def artist_facts_all_countries(sales: DataFrame) -> DataFrame:
     """Revenue and exact mean sale per country and artist over every country, active or not.
 
@@ -244,6 +265,14 @@ def run_country_facts_by_month(spark: SparkSession, root: str) -> DataFrame:
     return country_facts_by_month(sales_layers(read_sale_events(spark, root)).sales)
 
 
+def run_country_facts_named(spark: SparkSession, root: str) -> DataFrame:
+    from marketlake.plans.models import country_facts, stg_sales_by_country
+
+    layers = sales_layers(read_sale_events(spark, root))
+    facts = country_facts(stg_sales_by_country(layers.sales), ordered=False)
+    return country_facts_named(facts, layers.refs, read_country_codes(spark, root))
+
+
 def run_artist_facts_all_countries(spark: SparkSession, root: str) -> DataFrame:
     return artist_facts_all_countries(sales_layers(read_sale_events(spark, root)).sales)
 
@@ -342,6 +371,17 @@ COUNTRY_FACTS_BY_MONTH_SQL = R.with_sales(
     f"SELECT country_code, CAST(date_trunc('month', datetime) AS DATE) AS month, count(*) AS sales, "
     f"{_SUM} AS total_usd, {R.money_mean('amount_paid_usd')} AS average_sale_usd FROM sales GROUP BY 1, 2"
 )
+COUNTRY_FACTS_NAMED_SQL = R.with_sales(
+    f"""
+    SELECT f.ref, r.country_code, c.name, c.currency AS local_currency, c.eu_member,
+           f.total_transactions, f.average_sale_usd, f.total_sales_usd
+    FROM (SELECT cc_ref AS ref, count(*) AS total_transactions,
+                 {R.money_mean('amount_paid_usd')} AS average_sale_usd, {_SUM} AS total_sales_usd
+          FROM sales GROUP BY cc_ref) f
+    LEFT JOIN country_code_ref r ON f.ref = r.cc_ref
+    LEFT JOIN country_codes c ON r.country_code = c.code
+    """
+)
 ARTIST_FACTS_ALL_COUNTRIES_SQL = R.with_sales(
     f"SELECT country_code, artist_name AS artist, {_SUM} AS total_sales_usd, "
     f"{R.money_mean('amount_paid_usd')} AS avg_sales_usd FROM sales GROUP BY 1, 2"

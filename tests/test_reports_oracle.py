@@ -22,6 +22,7 @@ CASES = {
     "repeated_rows_report": (P.run_repeated_rows_report, P.REPEATED_ROWS_REPORT_SQL),
     "country_facts_by_month": (P.run_country_facts_by_month, P.COUNTRY_FACTS_BY_MONTH_SQL),
     "artist_facts_all_countries": (P.run_artist_facts_all_countries, P.ARTIST_FACTS_ALL_COUNTRIES_SQL),
+    "country_facts_named": (P.run_country_facts_named, P.COUNTRY_FACTS_NAMED_SQL),
 }
 
 
