@@ -124,3 +124,13 @@ def test_daily_totals_take_late_rows(spark, scratch):
         "country_code", F.date_from_unix_date(F.floor(F.col("utc_date") / 86400).cast("int")).alias("d")
     ).agg(F.count(F.lit(1)), F.sum(F.col("amount_paid_usd").cast("decimal(38,9)")))
     assert_same_rows(jobs.read_raw_daily_sales(spark, out).collect(), expected.collect())
+
+
+def test_clock_guard_fails_a_batch_stamped_after_now(spark):
+    from marketlake.streaming.ids import require_monotone_clock
+
+    ok = spark.createDataFrame([("a", True), ("b", True)], "intId string, clock_ok boolean")
+    require_monotone_clock(ok)
+    bad = spark.createDataFrame([("a", True), ("b", False)], "intId string, clock_ok boolean")
+    with pytest.raises(RuntimeError):
+        require_monotone_clock(bad)
