@@ -116,3 +116,11 @@ def test_appending_a_batch_equals_a_full_build(spark, tmp_path_factory):
     got = spark.table(qualified("inc", "complete_artist_by_country")).collect()
     assert_same_rows(got, duck(root, M.COMPLETE_ARTIST_BY_COUNTRY_SQL))
     assert spark.table(qualified("inc", "sales_external")).count() == len(duck(root, L.SALES_WITH_COUNTRY_REF_SQL))
+
+
+def test_active_view_prunes_partitions_and_drops_its_sort_under_aggregation(spark, built, capsys):
+    from marketlake.plans.models import artist_facts
+
+    plan = _plan(artist_facts(spark.table(qualified("dev", "stg_higher_activity_countries")), ordered=False), capsys)
+    assert "PartitionFilters: [isnotnull(cc_ref" in plan
+    assert "Sort" not in plan
