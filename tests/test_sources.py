@@ -174,3 +174,14 @@ def test_single_files_and_name_prefixes(spark, scratch):
     assert read_landing_folder(spark, f"{scratch}/landing", name_prefix="nothing-").count() == 0
     lake, counts = ingest_sales_files(spark, one_zip, f"{scratch}/lake")
     assert lake.count() == from_zip.count() == counts.first().rows
+
+
+def test_lake_keeps_lineage_but_readers_see_declared_columns(spark, scratch):
+    df = odd_rows(spark)
+    build_landing(spark, f"{scratch}/landing", df)
+    lake, counts = ingest_sales_files(spark, f"{scratch}/landing", f"{scratch}/lake")
+    stored = spark.read.parquet(f"{scratch}/lake/lake")
+    assert {"_source_file", "_format"} <= set(stored.columns)
+    assert lake.columns == [f.name for f in SALE_EVENTS.fields]
+    per_file = {r._source_file: r["count"] for r in stored.groupBy("_source_file").count().collect()}
+    assert per_file == {r.file_name: r.rows for r in counts.collect()}
