@@ -135,3 +135,20 @@ def test_amount_model_beats_half_the_baseline(spark, folder):
     q = prediction.run_amount_model_quality(spark, root).first()
     assert q.test_rows > 0
     assert q.model_median_abs_error <= 0.5 * q.baseline_median_abs_error
+
+
+def test_segments_with_fewer_countries_than_segments(spark):
+    from decimal import Decimal
+
+    # Made-up facts for three countries, one of them without any amount.
+    facts = spark.createDataFrame(
+        [(0, 100, Decimal("5.5"), Decimal("550")), (1, 10, Decimal("20"), Decimal("200")),
+         (2, 1, None, None), (3, 1000, Decimal("1.25"), Decimal("1250"))],
+        "ref long, total_transactions long, average_sale_usd decimal(38,9), total_sales_usd decimal(38,9)",
+    )
+    refs = spark.createDataFrame([(100, "US", 0), (10, "DE", 1), (1, "FR", 2), (1000, "JP", 3)],
+                                 "count long, country_code string, cc_ref long")
+    got = sorted(segments.country_spend_segments(facts, refs, k=4).collect())
+    assert [(r.ref, r.country_code, r.segment) for r in got] == [(0, "US", 0), (1, "DE", 1), (3, "JP", 2)]
+    for r in got:
+        assert math.isclose(r.center_x, math.log10({0: 100, 1: 10, 3: 1000}[r.ref]))
