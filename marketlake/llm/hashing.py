@@ -92,6 +92,14 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mixed(total)
 
 
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the values from each start to before its end, whatever stands around them."""
+    n = len(hashes)
+    powers, inverses = (_POWERS, _INVERSES) if n < PIECE else (_powers(_BASE, n + 1), _powers(_BASE_INVERSE, n + 1))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * powers[:n], dtype=np.uint64)))
+    return mixed((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+
+
 def shingle_set(text: str | None, fold: np.ndarray, length: int) -> np.ndarray:
     """The distinct word shingles of a text as sorted hashes; a shorter text is one shingle."""
     words = hashed_words(text, fold).hashes

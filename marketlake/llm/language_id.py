@@ -76,7 +76,7 @@ def count_trigrams(labelled: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "trigram").agg(F.sum("n").alias("n"))
 
 
-def _blend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+def blend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """P(symbol) in contexts (last axis: symbols) from their counts and the next shorter contexts.
     The chance of an escape is the number of distinct symbols seen over that number plus all seen."""
     total, kinds = counts.sum(-1, keepdims=True), (counts > 0).sum(-1, keepdims=True)
@@ -103,9 +103,9 @@ def grow_tree(counts: DataFrame) -> ContextTree:
         np.add.at(two, (np.searchsorted(contexts, trigram[own] // N_SYMBOLS), trigram[own] % N_SYMBOLS), table["n"].to_numpy()[own])
         one = np.zeros((N_SYMBOLS, N_SYMBOLS))
         np.add.at(one, contexts % N_SYMBOLS, two)
-        p0 = _blend(one.sum(0), np.full(N_SYMBOLS, 1 / N_SYMBOLS))
-        p1 = _blend(one, p0)
-        p2 = _blend(two, p1[contexts % N_SYMBOLS])
+        p0 = blend(one.sum(0), np.full(N_SYMBOLS, 1 / N_SYMBOLS))
+        p1 = blend(one, p0)
+        p2 = blend(two, p1[contexts % N_SYMBOLS])
         bits[:, :, k] = -np.log2(np.concatenate((p2, p1)))
     return ContextTree(languages, node, bits)
 
