@@ -36,7 +36,7 @@ from marketlake.session import scratch_folder
 
 END_ID = 1
 BLOCK_TOKENS = 1 << 20
-KNOWN_CHUNKS = 500_000
+KNOWN_CHUNKS = 800_000
 MARK = "\x01"
 BLOCK_DDL = (
     "shard int, first_token bigint, bits int, n_tokens bigint, doc_ids array<bigint>, ends array<bigint>, packed binary"
@@ -66,13 +66,13 @@ class ChunkEncoder:
         self.known.update((c, self._ids(c).tobytes()) for c in odd)
         if plain := list(chunks - odd):
             ids = self._ids(f" {MARK} ".join(plain))
-            cuts = np.flatnonzero(ids == self.mark[0])
-            parts = np.split(ids, cuts)
-            self.known.update((c, p[k > 0 :].tobytes()) for k, (c, p) in enumerate(zip(plain, parts, strict=True)))
+            cuts = (np.flatnonzero(ids == self.mark[0]) * ids.itemsize).tolist()
+            packed, begins = ids.tobytes(), [0, *(c + ids.itemsize for c in cuts)]
+            self.known.update((c, packed[b:e]) for c, b, e in zip(plain, begins, [*cuts, len(packed)], strict=True))
 
     def encode(self, text: str | None) -> np.ndarray:
         chunks = re.split("[ \n]", text or "")
-        if new := set(chunks) - self.known.keys():
+        if new := {c for c in chunks if c not in self.known}:
             if len(self.known) + len(new) > KNOWN_CHUNKS:
                 self.known = {"": b""}
                 new = set(chunks) - {""}
