@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.hashing import Words, between_spaces, hashed_words, ranges, span_hashes
+from marketlake.session import scratch_folder
 
 SENTENCES = 3
 WORDS = 15
@@ -64,7 +65,10 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     runs = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_runs, "run bigint, doc_id bigint, first int, end int")
     place = F.struct("doc_id", "first")
     repeated = runs.groupBy("run").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept != last").drop("last")
-    again = runs.join(repeated, "run").where(place != F.col("kept"))
+    # Written first, so that the join deals both sides itself and can split a run that is everywhere.
+    path = scratch_folder(docs.sparkSession, "passages")
+    repeated.write.parquet(path)
+    again = runs.join(docs.sparkSession.read.schema(repeated.schema).parquet(path), "run").where(place != F.col("kept"))
     spans = again.groupBy(F.col("doc_id").alias("its_doc_id")).agg(F.collect_set(F.struct("first", "end")).alias("spans"))
 
     @F.arrow_udf("struct<text: string, n_sentences: bigint, n_removed: bigint>")
