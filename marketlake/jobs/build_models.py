@@ -42,7 +42,7 @@ def staging_view_sql(namespace: str, active_min_sales: int = ACTIVE_COUNTRY_MIN_
             f"FROM {qualified(namespace, 'sales_clustered')} "
             f"WHERE cc_ref <= (SELECT CAST(coalesce(max(cc_ref), 0) AS BIGINT) FROM {lookup} "
             f"WHERE `count` > {int(active_min_sales)}) "
-            "ORDER BY cc_ref ASC, artist_name ASC"
+            "ORDER BY cc_ref ASC, artist_name ASC, intId ASC"
         ),
     }
 

@@ -67,16 +67,16 @@ def approx_top_artists(sales: DataFrame, k: int = 10) -> DataFrame:
 
 
 def run_approx_distinct_artists_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return approx_distinct_artists_by_country(sales_layers(read_sale_events(spark, root)).sales)
+    return approx_distinct_artists_by_country(sales_layers(read_sale_events(spark, root)).located)
 
 
 def run_approx_median_sale_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return approx_median_sale_by_country(sales_layers(read_sale_events(spark, root)).sales)
+    return approx_median_sale_by_country(sales_layers(read_sale_events(spark, root)).located)
 
 
 def run_approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx_amount_quantiles(sales_layers(read_sale_events(spark, root)).sales)
+    return approx_amount_quantiles(sales_layers(read_sale_events(spark, root)).located)
 
 
 def run_approx_top_artists(spark: SparkSession, root: str) -> DataFrame:
-    return approx_top_artists(sales_layers(read_sale_events(spark, root)).sales)
+    return approx_top_artists(sales_layers(read_sale_events(spark, root)).located)

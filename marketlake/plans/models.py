@@ -38,6 +38,11 @@ class SalesLayers:
     refs: DataFrame
     sales: DataFrame
 
+    @property
+    def located(self) -> DataFrame:
+        """The sales with a country, for reports that don't need its number."""
+        return self.unique.filter(F.col("country_code").isNotNull())
+
 
 def sales_layers(raw: DataFrame) -> SalesLayers:
     clean = clean_sales(raw)
@@ -72,13 +77,15 @@ def stg_higher_activity_countries(
     partitioned by `cc_ref` it becomes a partition filter, so inactive countries are not read.
     """
     cutoff = activity_cutoff(refs, min_sales_exclusive).scalar()
-    out = sales.filter(F.col("cc_ref") <= cutoff).select(
+    active = sales.filter(F.col("cc_ref") <= cutoff)
+    if ordered:  # the id splits an artist with very many sales over several sorting tasks
+        active = active.orderBy(F.asc("cc_ref"), F.asc("artist_name"), F.asc("intId"))
+    return active.select(
         F.col("cc_ref").cast("long"),
         F.col("artist_name").cast("string"),
         to_money("amount_paid_usd").alias("amount_paid_usd"),
         F.col("country_code").cast("string"),
     )
-    return out.orderBy(F.asc("cc_ref"), F.asc("artist_name")) if ordered else out
 
 
 def country_facts(stg_sales: DataFrame, ordered: bool = True) -> DataFrame:

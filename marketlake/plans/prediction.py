@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.cleaning import raw_rows_with_unique_ids
-from marketlake.operators.sizing import broadcast_if_small
 from marketlake.session import scratch_folder
 from marketlake.sources.tables import read_sale_events
 
@@ -54,7 +53,7 @@ def fit_amount_model(train: DataFrame) -> DataFrame:
 
 def predict_amount(model: DataFrame, sales: DataFrame) -> DataFrame:
     """`sales` plus `predicted_usd`, never NULL. The model table is broadcast after a size check."""
-    m = broadcast_if_small(model)
+    m = model
     keyed = sales.withColumn("_priced", F.coalesce(_priced(), F.lit(False)))
     by_type = m.filter(F.col("item_type").isNotNull()).select(
         F.col("priced").alias("_p1"), F.col("currency").alias("_c1"), F.col("item_type").alias("_t1"),
@@ -95,7 +94,7 @@ def train_and_save(spark: SparkSession, raw: DataFrame, model_path: str) -> Data
 def baseline_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
     """The yardstick: the training median per (currency, item_type), else the overall median."""
     med = F.percentile_approx("amount_paid_usd", 0.5, MEDIAN_ACCURACY)
-    per_group = broadcast_if_small(
+    per_group = (
         train.groupBy(F.col("currency").alias("_bc"), F.col("item_type").alias("_bt")).agg(med.alias("_bv"))
     )
     overall = train.agg(med.alias("_ov"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import id_prefix
 from marketlake.operators.aggregates import rows
-from marketlake.operators.sizing import broadcast_if_small
 from marketlake.schemas import SALE_EVENTS
 from marketlake.sources.tables import read_country_codes, read_sale_events
 
@@ -30,7 +29,7 @@ def with_quarantine_reason(raw: DataFrame, country_codes: DataFrame) -> DataFram
     The dictionary is small by nature and joined by broadcast after a row-count check, so the
     sales are never shuffled; its codes are unique, so the left join keeps every sale once.
     """
-    known = broadcast_if_small(
+    known = (
         country_codes.select(F.col("code").alias("_known_code")).distinct()
     )
     joined = raw.join(known, raw["country_code"] == known["_known_code"], "left")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import epoch_to_date
-from marketlake.operators.sizing import broadcast_if_small
 from marketlake.sources.tables import read_sale_events, read_usd_rates
 
 RATE_COLUMNS = ["currency", "rate_date", "usd_per_unit", "published_at"]
@@ -68,12 +67,12 @@ def rate_as_of(sales: DataFrame, latest: DataFrame, day_col: str) -> DataFrame:
     An as-of join expressed as two broadcast equi-joins: the sale day is clamped to the
     currency's last rate day, then looked up in the daily calendar. Sales never move.
     """
-    bounds = broadcast_if_small(
+    bounds = (
         latest.groupBy("currency").agg(
             F.min("rate_date").alias("_first_day"), F.max("rate_date").alias("_last_day")
         ).withColumnRenamed("currency", "_b_currency")
     )
-    calendar = broadcast_if_small(
+    calendar = (
         daily_rate_calendar(latest).withColumnRenamed("currency", "_c_currency")
     )
     with_bounds = sales.join(bounds, sales["currency"] == bounds["_b_currency"], "left")
@@ -114,11 +113,11 @@ def run_latest_usd_rates(spark: SparkSession, root: str) -> DataFrame:
     from marketlake.session import scratch_folder
 
     location = scratch_folder(spark, "usd-rates")
-    spark.sql("DROP TABLE IF EXISTS rates.usd_rates")
+    table = f"usd_rates_{location.rsplit('-', 1)[-1]}"  # of this run alone; standing tables stay
     rates = read_usd_rates(spark, root)
     first = F.col("published_at") < F.to_timestamp(F.lit(SECOND_DELIVERY_FROM))
-    upsert_latest_rates(spark, rates.filter(first), "rates", "usd_rates", location)
-    return upsert_latest_rates(spark, rates.filter(~first), "rates", "usd_rates", location)
+    upsert_latest_rates(spark, rates.filter(first), "rates", table, location)
+    return upsert_latest_rates(spark, rates.filter(~first), "rates", table, location)
 
 
 def run_usd_amount_reconciliation(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,6 @@ from marketlake.functions.columns import monday_of, to_money
 from marketlake.operators.aggregates import money_mean, money_sum, rows
 from marketlake.operators.cleaning import raw_rows_with_unique_ids
 from marketlake.operators.ranking import top_with_ties
-from marketlake.operators.sizing import broadcast_if_small
 from marketlake.plans import duckdb_sql as R
 from marketlake.plans.models import sales_layers
 from marketlake.sources.tables import read_country_codes, read_sale_events
@@ -162,7 +161,7 @@ def country_facts_named(facts: DataFrame, refs: DataFrame, country_codes: DataFr
     joined by broadcast after a row-count check; the facts are one row per country already.
     """
     lookup = refs.select(F.col("cc_ref").alias("ref"), "country_code")
-    dictionary = broadcast_if_small(
+    dictionary = (
         country_codes.select(F.col("code").alias("country_code"), "name", F.col("currency").alias("local_currency"), "eu_member")
     )
     return (
@@ -217,7 +216,7 @@ def repeated_rows_report(raw: DataFrame) -> DataFrame:
 
 
 def run_daily_country_sales(spark: SparkSession, root: str) -> DataFrame:
-    return daily_country_sales(sales_layers(read_sale_events(spark, root)).sales)
+    return daily_country_sales(sales_layers(read_sale_events(spark, root)).located)
 
 
 def run_monthly_artist_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -245,24 +244,24 @@ def run_overpay_share_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_artist_country_reach(spark: SparkSession, root: str) -> DataFrame:
-    return artist_country_reach(sales_layers(read_sale_events(spark, root)).sales)
+    return artist_country_reach(sales_layers(read_sale_events(spark, root)).located)
 
 
 def run_sales_by_eu_membership(spark: SparkSession, root: str) -> DataFrame:
-    sales = sales_layers(read_sale_events(spark, root)).sales
+    sales = sales_layers(read_sale_events(spark, root)).located
     return sales_by_eu_membership(sales, read_country_codes(spark, root))
 
 
 def run_running_revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return running_revenue_by_country(sales_layers(read_sale_events(spark, root)).sales)
+    return running_revenue_by_country(sales_layers(read_sale_events(spark, root)).located)
 
 
 def run_weekly_country_trend(spark: SparkSession, root: str) -> DataFrame:
-    return weekly_country_trend(sales_layers(read_sale_events(spark, root)).sales)
+    return weekly_country_trend(sales_layers(read_sale_events(spark, root)).located)
 
 
 def run_country_facts_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return country_facts_by_month(sales_layers(read_sale_events(spark, root)).sales)
+    return country_facts_by_month(sales_layers(read_sale_events(spark, root)).located)
 
 
 def run_country_facts_named(spark: SparkSession, root: str) -> DataFrame:
@@ -274,7 +273,7 @@ def run_country_facts_named(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_artist_facts_all_countries(spark: SparkSession, root: str) -> DataFrame:
-    return artist_facts_all_countries(sales_layers(read_sale_events(spark, root)).sales)
+    return artist_facts_all_countries(sales_layers(read_sale_events(spark, root)).located)
 
 
 def run_name_your_price_by_country(spark: SparkSession, root: str) -> DataFrame:

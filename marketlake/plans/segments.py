@@ -15,7 +15,6 @@ from marketlake.session import checkpoint_root
 from marketlake.sources.tables import read_sale_events
 
 SEGMENTS = 4
-MAX_ITERATIONS = 1000
 
 
 def country_points(facts: DataFrame, refs: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def nearest_center(centers: list[tuple[float, float]]) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def kmeans_fixed_start(points: DataFrame, k: int = SEGMENTS, max_iterations: int = MAX_ITERATIONS):
+def kmeans_fixed_start(points: DataFrame, k: int = SEGMENTS):
     """Lloyd's algorithm from the points of the k smallest refs, until no assignment changes.
 
     Returns (assignment column, final centers). An empty center keeps its position.
@@ -49,7 +48,7 @@ def kmeans_fixed_start(points: DataFrame, k: int = SEGMENTS, max_iterations: int
     start = points.orderBy("ref").select("x", "y").limit(k).collect()
     centers = [(r.x, r.y) for r in start]
     previous: Column | None = None
-    for _ in range(max_iterations):
+    while True:
         current = nearest_center(centers)
         changed = F.lit(1) if previous is None else (current != previous).cast("int")
         stats = (
@@ -63,8 +62,7 @@ def kmeans_fixed_start(points: DataFrame, k: int = SEGMENTS, max_iterations: int
         converged = previous is not None and sum(s.changed for s in stats) == 0
         assignment, centers, previous = current, moved, current
         if converged:
-            break
-    return assignment, centers
+            return assignment, centers
 
 
 def country_spend_segments(facts: DataFrame, refs: DataFrame, k: int = SEGMENTS) -> DataFrame:

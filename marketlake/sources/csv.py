@@ -8,6 +8,9 @@ which keeps NULL and '' apart through any number of round trips.
 
 Gzip files are decompressed by the reader from their suffix. Neither gzip nor multi-line CSV can
 be split inside a file, so parallelism comes from the number of files.
+
+Columns are matched by the names in the header row. Files that are read together need the same
+header; one that differs fails the read with Spark's message about it.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    "enforceSchema": "false",
 }
 
 
@@ -41,6 +45,12 @@ def restore_empty_strings(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def in_header_order(names: list[str], schema: T.StructType) -> T.StructType:
+    """The declared columns in the order of a header row; a file without one has the declared order."""
+    types = {f.name: f.dataType for f in schema.fields}
+    return T.StructType([T.StructField(n, types.get(n, T.StringType())) for n in names]) if names else schema
+
+
 def read_csv(
     spark: SparkSession, paths, schema: T.StructType, with_source: bool = False, multi_line: bool = True
 ) -> DataFrame:
@@ -50,13 +60,12 @@ def read_csv(
     of each row's file is added as `_source_file`. `multi_line` allows quoted fields to hold line
     breaks; exports known to have none can turn it off, which lets Spark split large files.
     """
-    reader = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("multiLine", str(multi_line).lower())
-        .option("emptyValue", EMPTY_FIELD_MARK)
-        .schema(schema)
-    )
-    df = reader.csv(paths)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
+    held = in_header_order(reader.csv(paths).columns, schema)
+    df = reader.option("emptyValue", EMPTY_FIELD_MARK).schema(held).csv(paths)
+    for f in schema.fields:
+        if f.name not in held.names:
+            df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
     out = restore_empty_strings(df, schema)
     if with_source:
         out = out.withColumn("_source_file", df["_metadata.file_name"])

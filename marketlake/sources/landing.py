@@ -5,9 +5,10 @@ A landing folder may mix CSV ('.csv'), gzip CSV ('.csv.gz'), zipped CSV ('.zip')
 not descended), all with the same declared schema, and the scans are combined by column name.
 Markers such as `_SUCCESS`, unknown suffixes and files without data rows contribute nothing.
 
-A lake category is a Parquet folder `<lake_root>/<category>`. Landing either replaces the
-category or, given a batch id, replaces only that batch's subfolder, so appending a batch twice
-changes nothing and earlier batches are never rewritten. Landed rows keep their source file and
+A lake category is a Parquet folder `<lake_root>/<category>` with one `batch=<id>` subfolder per
+landing. Landing without a batch id replaces the whole category; with one it replaces only that
+batch's subfolder, so appending a batch twice changes nothing and earlier rows always stay. A
+folder without a readable file is an error, and leaves the lake as it was. Landed rows keep their source file and
 format as two lineage columns; readers of the category select the declared columns, and the
 per-file row counts are read from the lineage columns instead of parsing the inputs again.
 """
@@ -15,7 +16,7 @@ per-file row counts are read from the lineage columns instead of parsing the inp
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,9 +39,19 @@ FORMAT_GLOBS = {
 }
 
 
+#: The batch that a landing without an id writes.
+WHOLE_CATEGORY = "whole"
+
+
+def declared_columns(df: DataFrame, schema: T.StructType) -> list[Column]:
+    """The schema's columns, cast from the types that the files hold; absent ones are NULL."""
+    held = {c.lower() for c in df.columns}
+    return [(F.col(f.name) if f.name.lower() in held else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
+
+
 def _read_parquet(spark: SparkSession, paths, schema: T.StructType, with_source: bool) -> DataFrame:
-    df = spark.read.schema(schema).parquet(paths)
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    df = spark.read.parquet(paths)
+    cols = declared_columns(df, schema)
     if with_source:
         cols.append(df["_metadata.file_name"].alias("_source_file"))
     return df.select(*cols)
@@ -69,8 +80,8 @@ def read_landing_folder(
     """All data rows of the folder's files, with `_source_file` and `_format` columns.
 
     `folder` may also be a single file, read by its suffix. With `name_prefix`, only files whose
-    names start with it are read. A format without any matching file is skipped; the result has
-    no rows when no format has a file.
+    names start with it are read. A format without any matching file is skipped; it is an error
+    if no format has a file.
     """
     single = format_of(folder)
     if single is not None:
@@ -87,8 +98,7 @@ def read_landing_folder(
             raise
         parts.append(df.withColumn("_format", F.lit(fmt)))
     if not parts:
-        empty = T.StructType(schema.fields + [T.StructField("_source_file", T.StringType()), T.StructField("_format", T.StringType())])
-        return spark.createDataFrame([], empty)
+        raise FileNotFoundError(f"no {', '.join(FORMAT_GLOBS)} file at {folder} (names starting with {name_prefix!r})")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -113,16 +123,13 @@ def land(df: DataFrame, lake_root: str, category: str, batch: str | None = None)
     subfolder is replaced (dynamic partition overwrite), which makes appends idempotent.
     """
     path = category_path(lake_root, category)
-    if batch is None:
-        df.write.mode("overwrite").parquet(path)
-    else:
-        (
-            df.withColumn("batch", F.lit(str(batch)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(path)
-        )
+    (
+        df.withColumn("batch", F.lit(WHOLE_CATEGORY if batch is None else str(batch)))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if batch is None else "dynamic")
+        .partitionBy("batch")
+        .parquet(path)
+    )
     return path
 
 
@@ -134,8 +141,8 @@ def read_category(spark: SparkSession, lake_root: str, category: str, schema: T.
 
 def scan_parquet_glob(spark: SparkSession, path: str, schema: T.StructType = SALE_EVENTS) -> DataFrame:
     """All Parquet files under `path` (a folder or a glob) as one table, no deduplication."""
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*[F.col(f.name) for f in schema.fields])
+    df = spark.read.parquet(path)
+    return df.select(*declared_columns(df, schema))
 
 
 def ingest_sales_files(

@@ -24,11 +24,6 @@ from marketlake.sources.csv import CSV_OPTIONS, EMPTY_FIELD_MARK, restore_empty_
 from marketlake.streaming.ids import FACT_PAYLOAD, id_updates, require_monotone_clock
 from marketlake.streaming.tables import latest_batch, latest_per_key, read_log, snapshot_before, write_batch
 
-# By default a day's totals stay open for the life of the query, so a late row always adds to its
-# own day; the state is one row per country and day. A delay such as "5 days" bounds the state
-# instead, at the price of dropping rows that arrive later than that behind the newest sale.
-DAY_STATE_DELAY = None
-
 
 def sale_event_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw sales from Parquet files dropped into `folder`, read with the declared schema."""
@@ -244,20 +239,16 @@ def read_unique_sales(spark: SparkSession, path: str) -> DataFrame:
 def start_raw_daily_sales(
     spark: SparkSession, watch_folder: str, path: str, checkpoint: str,
     available_now: bool = True, interval: str = "30 seconds", max_files_per_trigger: int | None = None,
-    state_delay: str | None = DAY_STATE_DELAY,
 ) -> StreamingQuery:
     """Daily sales and revenue per country from the raw stream, repeats counted as they come.
 
-    Days are event-time windows of the sale time, so a late row adds to its own day. With a
-    `state_delay`, a day's state is dropped once the watermark, that far behind the newest sale
-    time, passes the day's end.
+    Days are event-time windows of the sale time, so a row adds to its own day however late it is.
+    Day totals are kept for the life of the query: one row per country and day.
     """
     raw = sale_event_stream(spark, watch_folder, max_files_per_trigger)
     dated = raw.filter(F.col("utc_date").isNotNull() & F.col("country_code").isNotNull()).withColumn(
         "sale_time", F.timestamp_seconds("utc_date")
     )
-    if state_delay:
-        dated = dated.withWatermark("sale_time", state_delay)
     days = (
         dated.groupBy("country_code", F.window("sale_time", "1 day").alias("day"))
         .agg(F.count(F.lit(1)).alias("sales"), F.sum(to_money("amount_paid_usd")).alias("total_usd"))

@@ -74,3 +74,8 @@ def test_range_bucket(spark):
     wide = [r[0] for r in df.select(range_bucket("v", 0, 6, 2)).collect()]
     assert wide == [0, 1, 2, 2, 4, None]
     assert df.select(range_bucket(F.col("v"), F.lit(0), F.lit(3))).count() == 6
+
+
+def test_a_number_ends_where_the_text_does(spark):
+    df = one_column(spark, ["1.5", "1.5\n", "\n1.5"], "string")
+    assert [r[0] for r in df.select(plain_decimal_to_double("v")).collect()] == [1.5, None, None]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, table_dir
 from marketlake.jobs.build_models import build_sales_models
-from marketlake.jobs.refresh import LAKE_CATEGORY, Layout, append_and_refresh, refresh_outputs
+from marketlake.jobs.refresh import LAKE_CATEGORY, Layout, append_and_refresh, full_refresh, refresh_outputs
 from marketlake.jobs.transform import read_lookup, read_sales, transform_sales
 from marketlake.jobs.warehouse import load_warehouse_tables
 from marketlake.plans import layers as L
@@ -110,7 +110,7 @@ def test_appending_a_batch_equals_a_full_build(spark, tmp_path_factory):
     for name, rows in (("b1", first), ("b2", second)):
         rows.write.parquet(f"{base}/{name}/part.parquet")
     lake_root = str(tmp_path_factory.mktemp("inc-lake"))
-    append_and_refresh(spark, f"{base}/b1/part.parquet", "b1", lake_root, "inc")
+    full_refresh(spark, f"{base}/b1/part.parquet", lake_root, "inc")
     append_and_refresh(spark, f"{base}/b2/part.parquet", "b2", lake_root, "inc")
     append_and_refresh(spark, f"{base}/b2/part.parquet", "b2", lake_root, "inc")
     got = spark.table(qualified("inc", "complete_artist_by_country")).collect()

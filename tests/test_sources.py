@@ -171,7 +171,8 @@ def test_single_files_and_name_prefixes(spark, scratch):
     assert from_zip.count() > 0 and {r._format for r in from_zip.select("_format").distinct().collect()} == {"zip"}
     packed = read_landing_folder(spark, f"{scratch}/landing", name_prefix="packed-")
     assert {r._format for r in packed.select("_format").distinct().collect()} == {"csv.gz"}
-    assert read_landing_folder(spark, f"{scratch}/landing", name_prefix="nothing-").count() == 0
+    with pytest.raises(FileNotFoundError):
+        read_landing_folder(spark, f"{scratch}/landing", name_prefix="nothing-")
     lake, counts = ingest_sales_files(spark, one_zip, f"{scratch}/lake")
     assert lake.count() == from_zip.count() == counts.first().rows
 
@@ -185,3 +186,35 @@ def test_lake_keeps_lineage_but_readers_see_declared_columns(spark, scratch):
     assert lake.columns == [f.name for f in SALE_EVENTS.fields]
     per_file = {r._source_file: r["count"] for r in stored.groupBy("_source_file").count().collect()}
     assert per_file == {r.file_name: r.rows for r in counts.collect()}
+
+
+def test_a_missing_folder_leaves_the_lake_as_it_was(spark, scratch):
+    df = odd_rows(spark)
+    land(df, f"{scratch}/lake", "lake")
+    with pytest.raises(FileNotFoundError):
+        ingest_sales_files(spark, f"{scratch}/mistyped", f"{scratch}/lake")
+    assert_same_rows(read_category(spark, f"{scratch}/lake", "lake").collect(), df.collect())
+
+
+def test_an_append_keeps_what_a_whole_landing_wrote(spark, scratch):
+    df = odd_rows(spark)
+    land(df, f"{scratch}/lake", "lake")
+    land(df, f"{scratch}/lake", "lake", batch="later")
+    assert read_category(spark, f"{scratch}/lake", "lake").count() == 2 * df.count()
+    land(df, f"{scratch}/lake", "lake")
+    assert_same_rows(read_category(spark, f"{scratch}/lake", "lake").collect(), df.collect())
+
+
+def test_csv_columns_go_by_their_names(spark, scratch):
+    """The rows are made up for the test."""
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.csv", "w") as f:
+        f.write("country_code,extra,_id,amount_paid_usd\nDE,x,17&a,2.5\n")
+    row = read_landing_folder(spark, f"{scratch}/in").first()
+    assert (row["_id"], row.country_code, row.amount_paid_usd, row.url) == ("17&a", "DE", 2.5, None)
+
+
+def test_parquet_columns_are_cast_from_their_own_types(spark, scratch):
+    spark.createDataFrame([("1", 3)], "_id string, releases bigint").write.parquet(f"{scratch}/in/x.parquet")
+    row = read_landing_folder(spark, f"{scratch}/in").first()
+    assert (row["_id"], row.releases) == ("1", 3.0)
