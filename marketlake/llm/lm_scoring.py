@@ -1,14 +1,16 @@
 """Scores texts by cross-entropy difference: how much better a model of chosen target texts
 predicts their words than a model of the whole corpus does.
 
-Both are word-pair models with the same smoothing over one vocabulary: the `vocabulary` most
-frequent words of the corpus, and one entry for all others. Pairs are counted over all texts and
-summed up in each task before they are shuffled. As the vocabulary is fixed, the finished models
-are one table of loss differences, (vocabulary + 1)^2 numbers, that goes to every task.
-
-A text starts as if after an unknown word. Null and empty texts have no tokens and score 0.
-Without target texts both models know the corpus only through the vocabulary, and the target
-model finds all words alike. Existing columns named like an added one are replaced.
+Both models share one vocabulary, every word of the corpus, and one smoothing. The `frequent` most
+frequent words are predicted from the word before; all others count there as one entry, and which of
+them it is, is predicted from how often each occurs. So the part that goes to every task has a fixed
+size, (frequent + 1)^2 loss differences, while the part that grows with the corpus is a table of
+words, joined to the words of the documents. No word in that join is frequent, so none is a hot key.
+
+A text starts as if after an infrequent word. Null and empty texts have no tokens and score 0.
+Without target texts the target model finds all words alike. Words are told apart by 63-bit hashes,
+texts by 64-bit ones; repeated texts score alike. Existing columns named like an added one are
+replaced.
 """
 
 from __future__ import annotations
@@ -22,8 +24,9 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.hashing import hashed_words, letters_and_digits
 from marketlake.llm.language_id import blend
+from marketlake.session import scratch_folder
 
-VOCABULARY = 1023
+FREQUENT = 1023
 FOLD = letters_and_digits()
 
 
@@ -50,55 +53,108 @@ def _count(texts: DataFrame, values_of) -> DataFrame:
     return texts.select("text").mapInArrow(count, "value bigint, n bigint").groupBy("value").agg(F.sum("n").alias("n"))
 
 
-def word_ids(text: str | None, vocabulary: np.ndarray) -> np.ndarray:
-    """The place of each word in the sorted vocabulary, or its length for other words."""
-    hashes = hashed_words(text, FOLD).hashes.view(np.int64)
-    place = np.searchsorted(vocabulary, hashes)
-    return np.where(np.append(vocabulary, 0)[place] == hashes, place, len(vocabulary)) if len(vocabulary) else place
+def word_hashes(text: str | None) -> np.ndarray:
+    """A negative number for each word, so that pairs of frequent words can be the others."""
+    return (hashed_words(text, FOLD).hashes | np.uint64(1 << 63)).view(np.int64)
 
 
-def word_pairs(text: str | None, vocabulary: np.ndarray) -> np.ndarray:
-    """Each word with the one before it, as one number."""
-    ids = word_ids(text, vocabulary)
-    return np.append(len(vocabulary), ids[:-1])[: len(ids)] * (len(vocabulary) + 1) + ids
+def pairs_and_words(text: str | None, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word with the one before it as one number, made of their places in the sorted `frequent`
+    (its length for other words), and the hashes of the other words."""
+    words, n = word_hashes(text), len(frequent)
+    place = np.searchsorted(frequent, words)
+    ids = np.where(np.append(frequent, 0)[place] == words, place, n)
+    return np.append(n, ids[:-1])[: len(ids)] * (n + 1) + ids, words[ids == n]
 
 
-def losses(counts: DataFrame, size: int) -> np.ndarray:
+def pair_losses(counts: DataFrame, size: int) -> np.ndarray:
     """-log2 P(word | word before) by pair, from a table of at most size^2 counts."""
-    table, pairs = counts.toPandas(), np.zeros(size * size)
+    table, pairs = counts.where("value >= 0").toPandas(), np.zeros(size * size)
     pairs[table["value"].to_numpy(np.int64)] = table["n"].to_numpy()
     pairs = pairs.reshape(size, size)
     alone = blend(pairs.sum(0), np.full(size, 1 / size))
     return -np.log2(np.maximum(blend(pairs, alone), 1e-12)).ravel()
 
 
-def score_by_difference(docs: DataFrame, target: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
+def word_losses(corpus: DataFrame, target: DataFrame) -> DataFrame:
+    """(value, target_bits, corpus_bits) for each infrequent word: -log2 of its share among them. The
+    more distinct words a model has seen, the more it leaves to a share that is the same for all."""
+    corpus, target = (counts.where("value < 0") for counts in (corpus, target))
+    n_words = corpus.count()
+
+    def bits(n, counts: DataFrame):
+        kinds, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+        return -F.log2((n + max(kinds, 1) / max(n_words, 1)) / float(total + max(kinds, 1)))
+
+    joined = corpus.join(target.withColumnRenamed("n", "n_target"), "value", "left")
+    return joined.select(
+        "value",
+        bits(F.coalesce("n_target", F.lit(0)), target).alias("target_bits"),
+        bits(F.col("n"), corpus).alias("corpus_bits"),
+    )
+
+
+def _infrequent_words(frequent):
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text in zip(batch["text_key"].to_pylist(), batch["text"], strict=True):
+                values, n = np.unique(pairs_and_words(text.as_py(), frequent.value)[1], return_counts=True)
+                columns = [pa.array(np.full(len(n), key, np.int64)), pa.array(values), pa.array(n.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, ["text_key", "value", "times"])
+
+    return words
+
+
+def score_by_difference(docs: DataFrame, target: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """`docs` with `n_tokens`, `target_loss`, `corpus_loss` (bits per token) and `score`, the corpus
-    loss less the target loss: the higher, the more a text is like the `target` texts."""
-    context = docs.sparkSession.sparkContext
-    words = _count(docs, lambda text: hashed_words(text, FOLD).hashes)
-    frequent = words.orderBy(F.desc("n"), "value").limit(vocabulary).select("value").collect()
-    known = context.broadcast(np.sort(np.array([r.value for r in frequent], np.int64)))
-    size = len(frequent) + 1
-    models = [losses(_count(texts, lambda text: word_pairs(text, known.value)), size) for texts in (target, docs)]
-    shared = context.broadcast(np.stack(models, 1).astype(np.float32))
-
-    @F.arrow_udf("struct<n_tokens: bigint, target_loss: double, corpus_loss: double>")
-    def score(texts: pa.Array) -> pa.Array:
-        pairs = [word_pairs(t.as_py(), known.value) for t in texts]
-        mean = np.array([shared.value[p].mean(0, dtype=np.float64) if len(p) else (0.0, 0.0) for p in pairs]).reshape(-1, 2)
-        columns = [pa.array([len(p) for p in pairs], pa.int64()), pa.array(mean[:, 0]), pa.array(mean[:, 1])]
-        return pa.StructArray.from_arrays(columns, ["n_tokens", "target_loss", "corpus_loss"])
-
-    scored = docs.withColumn("score", score("text"))
-    for name in ("n_tokens", "target_loss", "corpus_loss"):
-        scored = scored.withColumn(name, F.col(f"score.{name}"))
-    return scored.withColumn("score", F.col("corpus_loss") - F.col("target_loss"))
+    loss less the target loss: the higher, the more a text is like the `target` texts, which are
+    some of the texts of `docs`."""
+    spark, path = docs.sparkSession, scratch_folder(docs.sparkSession, "word-models")
+    most = _count(docs, word_hashes).orderBy(F.desc("n"), "value").limit(frequent).select("value").collect()
+    known = spark.sparkContext.broadcast(np.sort(np.array([r.value for r in most], np.int64)))
+    counts = []
+    for name, texts in (("target", target), ("corpus", docs)):
+        _count(texts, lambda text: np.concatenate(pairs_and_words(text, known.value))).write.parquet(f"{path}/{name}")
+        counts.append(spark.read.schema("value bigint, n bigint").parquet(f"{path}/{name}"))
+    shared = spark.sparkContext.broadcast(np.stack([pair_losses(c, len(most) + 1) for c in counts], 1).astype(np.float32))
+
+    @F.arrow_udf("struct<n_tokens: bigint, target_bits: double, corpus_bits: double, n_others: bigint>")
+    def by_pairs(texts: pa.Array) -> pa.Array:
+        found = [pairs_and_words(t.as_py(), known.value) for t in texts]
+        bits = np.array([shared.value[pairs].sum(0, dtype=np.float64) for pairs, _ in found]).reshape(-1, 2)
+        sizes = np.array([(len(pairs), len(others)) for pairs, others in found], np.int64).reshape(-1, 2)
+        columns = [pa.array(sizes[:, 0]), pa.array(bits[:, 0]), pa.array(bits[:, 1]), pa.array(sizes[:, 1])]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "target_bits", "corpus_bits", "n_others"])
+
+    keyed = docs.select(F.xxhash64("text").alias("text_key"), "text")
+    words = keyed.mapInArrow(_infrequent_words(known), "text_key bigint, value bigint, times int")
+    # Copies of a text add to both sums alike, so their quotient is that of one copy.
+    mean = [(F.sum(F.col("times") * F.col(c)) / F.sum("times")).alias(f"mean_{c}") for c in ("target_bits", "corpus_bits")]
+    others = words.join(word_losses(counts[1], counts[0]), "value").groupBy("text_key").agg(*mean)
+
+    held = docs.select(F.xxhash64("text").alias("text_key"), by_pairs("text").alias("pairs"), F.struct("*").alias("document"))
+    scored = held.join(others, "text_key", "left")
+
+    def loss(bits: str):
+        rest = F.col("pairs.n_others") * F.coalesce(f"mean_{bits}", F.lit(0.0))
+        return F.when(F.col("pairs.n_tokens") > 0, (F.col(f"pairs.{bits}") + rest) / F.col("pairs.n_tokens")).otherwise(0.0)
+
+    added = {
+        "n_tokens": F.col("pairs.n_tokens"),
+        "target_loss": loss("target_bits"),
+        "corpus_loss": loss("corpus_bits"),
+        "score": loss("corpus_bits") - loss("target_bits"),
+    }
+    document = F.col("document")
+    for name, value in added.items():
+        document = document.withField(name, value)
+    return scored.select(document.alias("document")).select("document.*")
 
 
 def run_lm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each document reads like those labelled as good."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     good = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1").select("doc_id").distinct()
-    scored = score_by_difference(docs, docs.join(good, "doc_id"))
+    # Labels grow with the documents, so they are never copied to every task.
+    scored = score_by_difference(docs, docs.join(good.hint("merge"), "doc_id"))
     return scored.select("doc_id", "n_tokens", "target_loss", "corpus_loss", "score")

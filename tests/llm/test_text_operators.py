@@ -2,7 +2,7 @@
 
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -162,6 +162,51 @@ def test_scores_prefer_target_texts(spark, documents, prose):
     assert scored[0].corpus_loss - scored[0].target_loss == pytest.approx(scored[0].score)
 
 
+@pytest.mark.parametrize("frequent", [0, 2, 1000])
+def test_losses_are_those_of_plain_counts(spark, documents, frequent):
+    texts = ["a b a c", "a b d", "a a e e f", "c b a", "c b a", None]
+    target = texts[:2]
+    scored = lm_scoring.score_by_difference(documents(*enumerate(texts)), documents(*enumerate(target)), frequent).collect()
+    counts = Counter(" ".join(t or "" for t in texts).split())
+    often = {"a", "b"} if frequent == 2 else set(counts) if frequent else set()
+
+    def pairs(text):
+        known = [w if w in often else None for w in (text or "").split()]
+        return list(zip([None, *known], known, strict=False))
+
+    def model(learned):
+        """Bits of a text, by Witten-Bell smoothing from plain dictionaries."""
+        seen = Counter(p for t in learned for p in pairs(t))
+        alone = Counter()
+        for (_, w), n in seen.items():
+            alone[w] += n
+        others = Counter(w for t in learned for w in (t or "").split() if w not in often)
+        n_others = len(set(counts) - often)
+
+        def chance(table, w, shorter):
+            total, kinds = sum(table.values()), len(table)
+            return table[w] / (total + kinds) if table.get(w) else (kinds / (total + kinds) if total else 1) * shorter
+
+        def bits(text):
+            total = 0.0
+            for before, w in pairs(text):
+                after = {b: n for (a, b), n in seen.items() if a == before}
+                total -= np.log2(chance(after, w, chance(alone, w, 1 / (len(often) + 1))))
+            for w in (text or "").split():
+                if w not in often:
+                    total -= np.log2((others[w] + len(others) / n_others) / (sum(others.values()) + len(others)))
+            return total
+
+        return bits
+
+    target_bits, corpus_bits = model(target), model(texts)
+    for r in scored:
+        n = len((texts[r.doc_id] or "").split())
+        assert r.n_tokens == n
+        assert r.target_loss * n == pytest.approx(target_bits(texts[r.doc_id]), rel=1e-5)
+        assert r.corpus_loss * n == pytest.approx(corpus_bits(texts[r.doc_id]), rel=1e-5)
+
+
 def test_mix_meets_targets(spark, documents):
     rows = [(k, "w " * (k % 17), None, ["a", "b", "c", None][min(3, k * k % 7)]) for k in range(900)]
     rows += [(1000, None, None, "a"), (1001, "", None, "empty")]
