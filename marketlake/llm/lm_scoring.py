@@ -132,7 +132,9 @@ def score_by_difference(docs: DataFrame, target: DataFrame, frequent: int = FREQ
     mean = [(F.sum(F.col("times") * F.col(c)) / F.sum("times")).alias(f"mean_{c}") for c in ("target_bits", "corpus_bits")]
     others = words.join(word_losses(counts[1], counts[0]), "value").groupBy("text_key").agg(*mean)
 
-    held = docs.select(F.xxhash64("text").alias("text_key"), by_pairs("text").alias("pairs"), F.struct("*").alias("document"))
+    # Own columns are numbered meanwhile: no name clashes, and those not asked for aren't shuffled.
+    own = {name: f"own_{k}" for k, name in enumerate(docs.columns)}
+    held = docs.select(F.xxhash64("text").alias("text_key"), by_pairs("text").alias("pairs"), *(F.col(f"`{c}`").alias(k) for c, k in own.items()))
     scored = held.join(others, "text_key", "left")
 
     def loss(bits: str):
@@ -145,10 +147,9 @@ def score_by_difference(docs: DataFrame, target: DataFrame, frequent: int = FREQ
         "corpus_loss": loss("corpus_bits"),
         "score": loss("corpus_bits") - loss("target_bits"),
     }
-    document = F.col("document")
-    for name, value in added.items():
-        document = document.withField(name, value)
-    return scored.select(document.alias("document")).select("document.*")
+    return scored.select(
+        *(F.col(k).alias(c) for c, k in own.items() if c.lower() not in added), *(value.alias(c) for c, value in added.items())
+    )
 
 
 def run_lm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
