@@ -7,8 +7,8 @@ finds them all in one pass. Hits inside an exception phrase don't count. The sum
 divided by the logarithm of the text's length, and a logistic curve fitted to the labels turns it
 into a probability.
 
-All labelled rows are counted; only the number of lexicon candidates is bounded (`MAX_CANDIDATES`,
-those in most toxic documents). Null and empty texts score as texts without a hit. Without labels
+The lexicon is learned from about `MAX_LABELS` labels at most, chosen by the hash of their doc_id, and
+from `MAX_CANDIDATES` candidates at most, those in most toxic documents; every text is scored. Null and empty texts score as texts without a hit. Without labels
 of both kinds every score is 0. A document labelled twice is toxic if any label says so. Existing
 columns named like an added one are replaced.
 """
@@ -30,6 +30,7 @@ from marketlake.session import scratch_folder
 
 SHORTEST, LONGEST = 4, 12
 MAX_CANDIDATES = 50_000
+MAX_LABELS = 100_000
 #: Of all toxic documents, an entry is in this share at least.
 MIN_SHARE = 0.02
 #: Harmless phrases that begin like an insult.
@@ -114,6 +115,15 @@ def fit_curve(strengths: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> tuple[
     return float(w[0]), float(-w[1] / w[0]) if w[0] > 0 else 0.0
 
 
+def with_labels(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELS) -> DataFrame:
+    """The rows of `docs` with `toxic` from `labels` (doc_id, toxic), for about `most` labelled ids at
+    most. These few go to every task, so that no text has to move to its label."""
+    marks = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    parts = 1_000_000
+    share = parts * most // max(marks.count(), most, 1)
+    return docs.join(F.broadcast(marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < share)), "doc_id")
+
+
 def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
     """A lexicon from rows (text, toxic)."""
     spark, path = labelled.sparkSession, scratch_folder(labelled.sparkSession, "toxicity")
@@ -169,7 +179,6 @@ def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document, learned from four fifths of the labelled ones."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     docs = docs.withColumn("held_out", held_out(0, 5))
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where("toxic is not null")
-    labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    lexicon = learn_lexicon(docs.where("not held_out").join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out(0, 5))
+    lexicon = learn_lexicon(with_labels(docs, labels))
     return score_toxicity(docs, lexicon).select("doc_id", "held_out", "score", "predicted")

@@ -153,6 +153,15 @@ def test_quality_measures(spark, documents, prose):
         assert not (r.kept and r.base_failed)
 
 
+def test_labels_for_learning_are_bounded(spark, documents):
+    docs = documents(*((k, "text") for k in range(2000)), (None, "text"), (3, "again"))
+    labels = spark.createDataFrame([*((k, k % 2) for k in range(2000)), (4, 1), (5, None), (None, 1)], "doc_id long, toxic int")
+    every = toxicity.with_labels(docs, labels).select("doc_id", "toxic").collect()
+    assert sorted(map(tuple, every)) == sorted([*((k, 1 if k == 4 else k % 2) for k in range(2000)), (3, 1)])
+    assert 120 < toxicity.with_labels(docs, labels, 200).count() < 280
+    assert toxicity.with_labels(docs, labels.limit(0)).count() == 0
+
+
 def test_scores_prefer_target_texts(spark, documents, prose):
     target = [(k, " ".join(["alpha beta gamma"] * 5)) for k in range(10)]
     docs = documents(*target, *[(k, " ".join(prose(15))) for k in range(10, 40)], (50, None), (51, "?"))
