@@ -56,11 +56,12 @@ def valid_sales(raw: DataFrame, country_codes: DataFrame) -> DataFrame:
 
 
 def write_quarantine(
-    raw: DataFrame, country_codes: DataFrame, valid_path: str, quarantine_path: str
+    raw: DataFrame, country_codes: DataFrame, valid_path: str, quarantine_path: str, counts_path: str
 ) -> DataFrame:
     """Write the valid rows and the quarantined rows (with reason) as two Parquet tables.
 
-    Returns rows per reason read back from the written tables, the valid rows under 'valid'.
+    Rows per reason, counted in the written tables with the valid rows under 'valid', are written
+    as a third table, which is returned.
     """
     checked = with_quarantine_reason(raw, country_codes)
     checked.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(valid_path)
@@ -70,7 +71,8 @@ def write_quarantine(
         F.lit("valid").alias("reason"), "rows"
     )
     held = spark.read.parquet(quarantine_path).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-    return held.unionByName(valid)
+    held.unionByName(valid).coalesce(1).write.mode("overwrite").parquet(counts_path)
+    return spark.read.parquet(counts_path)
 
 
 def country_code_validation(raw: DataFrame, country_codes: DataFrame) -> DataFrame:
@@ -115,12 +117,16 @@ def artist_name_variants(raw: DataFrame) -> DataFrame:
 
 
 def run_quarantine_invalid_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Writes both tables under the checkpoint folder and returns the quarantined rows."""
+    """Writes the tables and their counts under the checkpoint folder and returns the quarantined rows."""
     from marketlake.session import scratch_folder
 
     base = scratch_folder(spark, "quarantine")
     write_quarantine(
-        read_sale_events(spark, root), read_country_codes(spark, root), f"{base}/valid", f"{base}/quarantined"
+        read_sale_events(spark, root),
+        read_country_codes(spark, root),
+        f"{base}/valid",
+        f"{base}/quarantined",
+        f"{base}/counts",
     )
     return spark.read.parquet(f"{base}/quarantined").select(*SALE_EVENTS.fieldNames(), "reason")
 

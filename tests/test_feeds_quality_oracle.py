@@ -31,12 +31,10 @@ def test_quarantine_tables_and_counts(spark, scratch):
 
     root = table_dir("odd")
     raw = read_sale_events(spark, root)
-    counts = {
-        r.reason: r.rows
-        for r in quality.write_quarantine(
-            raw, read_country_codes(spark, root), f"{scratch}/valid", f"{scratch}/held"
-        ).collect()
-    }
+    quality.write_quarantine(
+        raw, read_country_codes(spark, root), f"{scratch}/valid", f"{scratch}/held", f"{scratch}/counts"
+    )
+    counts = {r.reason: r.rows for r in spark.read.parquet(f"{scratch}/counts").collect()}
     expected = {}
     for row in duck(root, quality.QUARANTINE_INVALID_SALES_SQL):
         expected[row[-1]] = expected.get(row[-1], 0) + 1
