@@ -130,6 +130,19 @@ def test_repeated_passages(spark, documents, prose):
     assert found[1].document == "own document"
 
 
+def test_repeats_that_hold_few_whole_sentences(spark, documents, prose):
+    inside, long, two = prose(49), f"{' '.join(prose(30))}.", f"{' '.join(prose(9))}. {' '.join(prose(9))}."
+    own = [prose(60) for _ in range(6)]
+    texts = [" ".join(own[k] + inside + own[k + 1]) for k in (0, 2)]
+    texts += [f"{' '.join(own[4])}. {long} {two}", long, f"One more. {two} Another.", " ".join(inside[:24]), " ".join(["again"] * 90)]
+    found = {r.doc_id: r for r in passages.drop_repeated_passages(documents(*enumerate(texts))).collect()}
+    assert [found[k].n_removed for k in range(7)] == [0, 1, 0, 1, 2, 0, 1]
+    left = found[1].text.split()
+    assert left[:60] == own[2] and left[-60:] == own[3] and len(left) <= 60 + 24 + 60
+    assert (found[3].text, found[4].text) == ("", "One more. Another.")
+    assert found[6].text.split() == ["again"] * 25
+
+
 def measured(text):
     words, lines = WORD.findall(text or ""), [x for x in (text or "").split("\n") if WORD.search(x)]
     places, inside = defaultdict(list), set()
