@@ -73,7 +73,8 @@ def cells(shingles: np.ndarray, n_cells: int) -> np.ndarray:
 
 def search_keys(shingles: np.ndarray, percent: int = PERCENT, again: bool = False) -> Iterator[tuple[int, int, np.ndarray]]:
     """(group, number to spare, keys) by which similar sets find each other: for each group that
-    two similar sets are both in, they share at least one key more than either can spare.
+    two similar sets are both in, they share at least one key more than either can spare. For that,
+    all sets of a group have the same number to spare, unless they give all their cells.
     The first search has about 3 shingles in a cell, the second half as many."""
     size = len(shingles)
     largest = size * 100 // percent
@@ -82,7 +83,8 @@ def search_keys(shingles: np.ndarray, percent: int = PERCENT, again: bool = Fals
         group, top = 4 * band + 2 * again, int(BANDS[band + 1]) - 1
         d = (size + min(top, largest)) * (100 - percent) // (100 + percent)
         filled = cells(shingles, -(-2 * top // 3) if again else -(-top // 3))
-        keys = filled if again else filled[: d + 1 + (d + 7) // 8]
+        to_spare = (2 * top * (100 - percent) // (100 + percent) + 7) // 8
+        keys = filled if again else filled[: d + 1 + to_spare]
         yield group, max(0, len(keys) - d - 1), mixed(keys + np.uint64(group))
         if len(filled) <= d:
             yield group + 1, 0, mixed(np.sort(mixed(shingles))[: d + 1] + np.uint64(group + 1))

@@ -81,6 +81,17 @@ def test_similar_sets_share_more_keys_than_they_can_spare():
             assert any(n > spare for n, spare in shared)
 
 
+def test_neither_of_two_similar_sets_can_spare_all_they_share():
+    rng = np.random.default_rng(2)
+    for size in [*range(5, 60), 300] * 20:
+        whole = np.unique(rng.integers(1, 2**63, size, dtype=np.uint64))
+        part = np.sort(rng.permutation(whole)[: -(-4 * size // 5)])
+        assert near_duplicates.are_similar(whole, part)
+        for again in (False, True):
+            a, b = ({g: (s, k) for g, s, k in near_duplicates.search_keys(x, again=again)} for x in (whole, part))
+            assert any(len(np.intersect1d(a[g][1], b[g][1])) > max(a[g][0], b[g][0]) for g in a.keys() & b.keys())
+
+
 def test_components_of_chains_and_loops(spark):
     edges = [(k, k + 1) for k in range(1, 40)] + [(60, 50), (50, 55), (70, 70)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
