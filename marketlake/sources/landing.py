@@ -15,6 +15,11 @@ per-file row counts are read from the lineage columns instead of parsing the inp
 
 from __future__ import annotations
 
+import json
+import re
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +54,28 @@ def declared_columns(df: DataFrame, schema: T.StructType) -> list[Column]:
     return [(F.col(f.name) if f.name.lower() in held else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
 
 
-def _read_parquet(spark: SparkSession, paths, schema: T.StructType, with_source: bool) -> DataFrame:
-    df = spark.read.parquet(paths)
-    cols = declared_columns(df, schema)
-    if with_source:
-        cols.append(df["_metadata.file_name"].alias("_source_file"))
-    return df.select(*cols)
+def _parquet_tables(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The Parquet files under `path` with the columns of all of them: one table, or if a column's
+    type differs between files, one for each schema."""
+    try:
+        return [spark.read.option("mergeSchema", True).parquet(path)]
+    except Py4JJavaError as err:
+        if "CANNOT_MERGE_SCHEMAS" not in str(err.java_exception):
+            raise
+    files_of: dict[str, list[str]] = {}
+    for file in spark.read.format("binaryFile").load(path).select("path", F.col("_metadata.file_path").alias("uri")).collect():
+        held = spark.read.parquet(re.sub(r"([\\{}\[\]*?])", r"\\\1", file.path)).schema
+        files_of.setdefault(held.json(), []).append(file.uri)
+    # Files are left out by name before any is opened, and columns named by folders stay.
+    return [
+        spark.read.schema(T.StructType.fromJson(json.loads(held))).parquet(path).where(F.col("_metadata.file_path").isin(uris))
+        for held, uris in files_of.items()
+    ]
+
+
+def _read_parquet(spark: SparkSession, path: str, schema: T.StructType, with_source: bool) -> DataFrame:
+    source = [F.col("_metadata.file_name").alias("_source_file")] if with_source else []
+    return reduce(DataFrame.union, (df.select(*declared_columns(df, schema), *source) for df in _parquet_tables(spark, path)))
 
 
 READERS = {
@@ -141,8 +162,7 @@ def read_category(spark: SparkSession, lake_root: str, category: str, schema: T.
 
 def scan_parquet_glob(spark: SparkSession, path: str, schema: T.StructType = SALE_EVENTS) -> DataFrame:
     """All Parquet files under `path` (a folder or a glob) as one table, no deduplication."""
-    df = spark.read.parquet(path)
-    return df.select(*declared_columns(df, schema))
+    return _read_parquet(spark, path, schema, with_source=False)
 
 
 def ingest_sales_files(

@@ -18,6 +18,7 @@ from marketlake.sources.landing import (
     land,
     read_category,
     read_landing_folder,
+    scan_parquet_glob,
 )
 from marketlake.sources.zipcsv import read_csv_zip
 
@@ -218,3 +219,22 @@ def test_parquet_columns_are_cast_from_their_own_types(spark, scratch):
     spark.createDataFrame([("1", 3)], "_id string, releases bigint").write.parquet(f"{scratch}/in/x.parquet")
     row = read_landing_folder(spark, f"{scratch}/in").first()
     assert (row["_id"], row.releases) == ("1", 3.0)
+
+
+@pytest.mark.parametrize("price", ["double", "string"])
+def test_parquet_files_with_other_columns_keep_their_values(spark, scratch, price):
+    """Whichever file comes first, no file's columns are lost, also if their types differ."""
+    rows = spark.range(1)
+    parts = {
+        "a": rows.selectExpr("'a' AS _id", "1.5D AS item_price"),
+        "b [1]": rows.selectExpr("'b' AS _id", "'FR' AS country_code", f"CAST(2.5 AS {price}) AS item_price"),
+        "c": rows.selectExpr("'c' AS _id", "'x' AS currency"),
+    }
+    for name, part in parts.items():
+        part.toPandas().to_parquet(f"{scratch}/{name}.parquet")
+    expected = [("a", None, 1.5, None), ("b", "FR", 2.5, None), ("c", None, None, "x")]
+    columns = ["_id", "country_code", "item_price", "currency"]
+    landed, counts = ingest_sales_files(spark, scratch, f"{scratch}/lake")
+    for table in (landed, scan_parquet_glob(spark, f"{scratch}/*.parquet")):
+        assert sorted(map(tuple, table.select(*columns).collect())) == expected
+    assert {r.file_name: r.rows for r in counts.collect()} == {"a.parquet": 1, "b%20%5B1%5D.parquet": 1, "c.parquet": 1}
