@@ -17,6 +17,7 @@ order for all, and a plain join on cells finds every similar pair:
    components with each other. Pairs whose parity sketches (a bit for each hash value, flipped by
    every shingle that has it) differ in over `d` bits are unlike; the rest is decided on full sets.
 
+Only groups are returned, not how many pairs are similar: pairs already in one component are not compared.
 Texts without words are linked with nothing. A text of fewer words than a shingle is one shingle.
 A few texts fill no more than d cells; pairs of such texts are found by single shingles instead.
 Null doc_ids never are a component's id, unless it has no other. Repeated rows are one node.
