@@ -1,14 +1,13 @@
 """Scores texts for toxicity with a weighted lexicon learned from labelled documents.
 
 Texts are folded first: case, letters of other scripts that look like Latin ones, and digits or
-signs that stand for letters. Lexicon entries are beginnings of words. Those that many toxic and few clean
+signs that stand for letters. Lexicon entries are beginnings of words and whole short words. Those that many toxic and few clean
 documents hold weigh the logarithm of how much more often toxic ones do. An Aho-Corasick automaton
 finds them all in one pass. Hits inside an exception phrase don't count. The sum of weights is
 divided by the logarithm of the text's length, and a logistic curve fitted to the labels turns it
 into a probability.
 
-The lexicon is learned from about `MAX_LABELS` labels at most, chosen by the hash of their doc_id, and
-from `MAX_CANDIDATES` candidates at most, those in most toxic documents; every text is scored. Null and empty texts score as texts without a hit. Without labels
+The lexicon is learned from about `MAX_LABELS` labels at most, chosen by the hash of their doc_id; every text is scored. Null and empty texts score as texts without a hit. Without labels
 of both kinds every score is 0. A document labelled twice is toxic if any label says so. Existing
 columns named like an added one are replaced.
 """
@@ -29,10 +28,7 @@ from marketlake.llm.language_id import held_out
 from marketlake.session import scratch_folder
 
 SHORTEST, LONGEST = 4, 12
-MAX_CANDIDATES = 50_000
 MAX_LABELS = 100_000
-#: Of all toxic documents, an entry is in this share at least.
-MIN_SHARE = 0.02
 #: Harmless phrases that begin like an insult.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pathetic fallacy", "stupid question")
 #: Cyrillic and Greek letters, digits and signs, each above the Latin letter it passes for.
@@ -53,8 +49,10 @@ ASCII_GAPS = {c: " " for c in range(128) if not chr(c).isalpha()}
 
 
 def beginnings(folded: str) -> set[str]:
-    """Every beginning of SHORTEST to LONGEST letters of a word, and every whole short word."""
-    return {word[:n] for word in set(folded.split()) for n in range(SHORTEST, min(len(word), LONGEST) + 1)}
+    """Every beginning of SHORTEST to LONGEST letters of a word, and every whole short word with
+    the space after it."""
+    words = set(folded.split())
+    return {word[:n] for word in words for n in range(SHORTEST, min(len(word), LONGEST) + 1)} | {f"{word} " for word in words if len(word) < SHORTEST}
 
 
 class Lexicon(NamedTuple):
@@ -64,15 +62,14 @@ class Lexicon(NamedTuple):
     middle: float
 
 
-def choose_entries(counts: Iterable[tuple[str, int, int]], n_toxic: int, n_clean: int) -> dict[str, float]:
-    """Entries from (beginning, toxic documents, clean documents) that chance doesn't explain, the
-    most telling first, and none that begins like one before it."""
-    rows = list(counts)
+def choose_entries(counts: Iterable[tuple[str, int, int]], n_toxic: int, n_clean: int, n_tested: int) -> dict[str, float]:
+    """Entries from (beginning, toxic documents, clean documents) that chance doesn't explain among
+    `n_tested`, the most telling first, and none that begins like one before it."""
     chance, chosen, parts = np.log((n_toxic + n_clean) / n_toxic), {}, set()
     told = []
-    for entry, toxic, clean in rows:
+    for entry, toxic, clean in counts:
         weight = float(np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((clean + 0.5) / (n_clean + 1)))
-        enough = toxic >= MIN_SHARE * n_toxic and (toxic - 2 * clean) * chance > np.log(2 * len(rows))
+        enough = (toxic - 2 * clean) * chance > np.log(2 * n_tested)
         if weight > 2 and enough:
             told.append((2 * clean - toxic, -len(entry), entry, weight))
     for *_, entry, weight in sorted(told):
@@ -138,7 +135,11 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS)
         return pa.array((list(beginnings(fold(t.as_py()))) for t in texts), pa.list_(pa.string()))
 
     common = rows.where("toxic = 1").select(F.explode(parts("text")).alias("entry")).groupBy("entry").count()
-    common = common.where("count > 2").orderBy(F.desc("count"), "entry").limit(MAX_CANDIDATES).collect()
+    common.where("count > 2").write.parquet(f"{path}/common")
+    common = spark.read.schema("entry string, count bigint").parquet(f"{path}/common")
+    n_tested = max(common.count(), 1)
+    # In fewer toxic documents, chance could explain an entry even if no clean one holds it.
+    common = common.where(F.col("count") * float(np.log((n[0] + n[1]) / n[1])) > float(np.log(2 * n_tested))).collect()
     candidates = spark.sparkContext.broadcast({r.entry for r in common})
 
     def among_clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +151,7 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS)
 
     clean = rows.where("toxic = 0").select("text").mapInArrow(among_clean, "entry string, n bigint")
     clean = {r.entry: r.n for r in clean.groupBy("entry").agg(F.sum("n").alias("n")).collect()}
-    weights = choose_entries(((r.entry, r["count"], clean.get(r.entry, 0)) for r in common), n[1], n[0])
+    weights = choose_entries(((r.entry, r["count"], clean.get(r.entry, 0)) for r in common), n[1], n[0], n_tested)
     measured = rows.select("toxic", F.round(_strengths(spark, weights, exceptions)("text"), 1).alias("x"))
     table = measured.groupBy("toxic", F.least("x", F.lit(100.0)).alias("x")).count().toPandas()
     return Lexicon(weights, *fit_curve(table["x"].to_numpy(), table["toxic"].to_numpy(), table["count"].to_numpy()))

@@ -70,6 +70,16 @@ def test_toxicity_learns_and_unmasks(spark, prose):
     assert {r.score for r in toxicity.score_toxicity(docs, nothing).collect()} == {0.0}
 
 
+def test_rare_and_short_insults_are_learned(spark, prose):
+    """The insults are made up for the test. Each is in one of 60 toxic documents."""
+    insults = [f"q{a}{b}{'zug' * (a < 'f')}" for a in "abcdefghij" for b in "klmnop"]
+    rows = [(" ".join(prose(5) + [insults[k % 60]] + prose(5)), 1) for k in range(600)] + [(" ".join(prose(10)), 0) for _ in range(2400)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert len(lexicon.weights) == 60
+    scored = toxicity.score_toxicity(spark.createDataFrame([(f"you {w} there",) for w in [*insults, "qfkind"]], "text string"), lexicon)
+    assert [r.predicted for r in scored.collect()] == [1] * 60 + [0]
+
+
 def test_languages(spark, documents):
     rows = [(k, "the cat sat with the other cats on that mat", "en") for k in range(5)]
     rows += [(k, "der Hund läuft über die Straße und schläft", "de") for k in range(5, 10)]
