@@ -25,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.session import scratch_folder
@@ -261,12 +261,3 @@ def mine_hard_negatives(
     )
     found = forest.search(windows, n_negatives, same_label=False)
     return found.selectExpr("anchor_id", "positive_id", "rank", "id AS negative_id", "positive_score", "score AS negative_score")
-
-
-def run_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hard negatives of every hundredth embedding. Labels of every seventh move on by one, so that
-    labels aren't only those of the neighbourhood."""
-    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    rows = candidates(vectors, "vec_id", label, "embedding")
-    return mine_hard_negatives(rows, rows.where("id % 100 = 0"))

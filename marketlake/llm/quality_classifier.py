@@ -31,10 +31,10 @@ from marketlake.llm.language_id import held_out
 FEATURES = 1 << 18
 MAX_LABELS = 20_000
 SHARD_ROWS = 5_000
-PASSES = 3
+PASSES = 6
 DITTO = np.uint64(0xD1770)
 #: Step size, its offset, and the absolute and squared penalties of a weight.
-ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.05
+ALPHA, BETA, L1, L2 = 2.0, 1.0, 0.02, 0.01
 
 
 def _folds() -> tuple[np.ndarray, np.ndarray]:
