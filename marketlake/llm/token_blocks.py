@@ -19,10 +19,11 @@ An empty table gives no blocks.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,58 +33,168 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from marketlake.llm.hashing import PIECE, lower_case, mixed, span_hashes
 from marketlake.session import scratch_folder
 
 END_ID = 1
 BLOCK_TOKENS = 1 << 20
-KNOWN_CHUNKS = 800_000
-MARK = "\x01"
+#: Words and signs that an encoder remembers, about 40 bytes each.
+KNOWN_UNITS = 1_000_000
 BLOCK_DDL = (
     "shard int, first_token bigint, bits int, n_tokens bigint, doc_ids array<bigint>, ends array<bigint>, packed binary"
 )
 
 
-class ChunkEncoder:
-    """Encodes texts piece by piece between spaces and line feeds, and remembers the pieces.
-
-    Right for tokenizers that drop white space and never join what it separates. Texts repeat most
-    of their words, so few pieces reach the tokenizer. At most KNOWN_CHUNKS are remembered.
+def drops_case_and_space(tokenizer: Tokenizer) -> bool:
+    """Whether a tokenizer lower-cases texts, drops white space and encodes runs of letters, single
+    digits and runs of signs one by one."""
+    config = json.loads(tokenizer.to_str())
+    kinds = {n["type"] for n in (config["normalizer"] or {}).get("normalizers", [])}
+    sample = tokenizer.pre_tokenizer.pre_tokenize_str("ab 12,; c\nd") if tokenizer.pre_tokenizer else []
+    return kinds == {"NFC", "Replace", "Lowercase"} and [w for w, _ in sample] == ["ab", "1", "2", ",;", "c", "d"]
+
+
+def _kinds_of_bytes() -> np.ndarray:
+    """0 white space, 1 letters, 2 digits, 3 signs, 4 what only the tokenizer itself can split."""
+    kinds = np.full(256, 4, np.uint8)
+    kinds[33:127] = 3
+    kinds[[9, 10, 11, 12, 13, 32]] = 0
+    kinds[48:58] = 2
+    kinds[65:91] = kinds[97:123] = 1
+    kinds[ord("'")] = 4  # for "'s" and the like
+    return kinds
+
+
+KINDS, FOLD = _kinds_of_bytes(), lower_case()
+BYTE_HASHES = mixed(np.arange(1, 257, dtype=np.uint64))
+
+
+def units(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the parts of a text begin and end that a tokenizer of that kind encodes one by one. A run
+    between white space that holds a byte of kind 4 is one part."""
+    kinds = KINDS[data]
+    edges = np.flatnonzero(np.diff(kinds != 0, prepend=False, append=False))
+    begins, ends = edges[::2], edges[1::2]
+    if not len(begins):
+        return begins, ends
+    odd = np.maximum.reduceat(kinds, begins) == 4
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[begins[odd]], inside[ends[odd]] = 1, -1
+    cuts = np.empty(len(data), bool)
+    cuts[0], cuts[1:] = True, (kinds[1:] != kinds[:-1]) | (kinds[1:] == 2)
+    cuts &= np.cumsum(inside[:-1], dtype=np.int8) == 0
+    cuts[begins] = True
+    starts = np.flatnonzero(cuts & (kinds != 0))
+    ends = np.minimum(np.append(starts[1:], len(data)), ends[np.searchsorted(ends, starts, "right")])
+    return starts, ends
+
+
+class TextEncoder:
+    """Encodes texts, and remembers the ids of the words and signs it has met, by 64-bit hashes.
+
+    Texts repeat most of their words, so few reach the tokenizer. That is right for tokenizers that
+    drop case and white space; others encode every text as a whole. At most `known_units` are
+    remembered; when more come, the half that was used last stays.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, known_units: int = KNOWN_UNITS):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.n_ids = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.kind = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {"": b""}
-        self.mark = self._ids(MARK)
+        self.by_unit, self.known_units, self.turn = drops_case_and_space(self.tokenizer), known_units, 0
+        self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Sorted hashes, and for each where its ids end in `ids`, how many it has, and when it was last used.
+        self.keys, self.ends, self.sizes, self.used = np.empty(0, np.uint64), *(np.empty(0, np.int64) for _ in range(3))
+        self.ids = np.empty(0, self.kind)
 
-    def _ids(self, text: str) -> np.ndarray:
+    def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
-    def _learn(self, chunks: set[str]) -> None:
-        """Encodes new pieces in one call, with a mark between them that none of them contains."""
-        odd = {c for c in chunks if MARK in c}
-        self.known.update((c, self._ids(c).tobytes()) for c in odd)
-        if plain := list(chunks - odd):
-            ids = self._ids(f" {MARK} ".join(plain))
-            cuts = (np.flatnonzero(ids == self.mark[0]) * ids.itemsize).tolist()
-            packed, begins = ids.tobytes(), [0, *(c + ids.itemsize for c in cuts)]
-            self.known.update((c, packed[b:e]) for c, b, e in zip(plain, begins, [*cuts, len(packed)], strict=True))
+    def _ids_of(self, unit: str) -> list[int]:
+        if unit.isascii() and unit.isprintable() and "'" not in unit:
+            words = [unit.lower()]
+        else:
+            words = [w for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(unit))]
+        return [token.id for word in words for token in self.tokenizer.model.tokenize(word)]
+
+    def _learn(self, hashes: np.ndarray, new: list[str]) -> None:
+        if len(self.keys) and len(self.keys) + len(new) > self.known_units:
+            kept = self.used > np.median(self.used)
+            sizes, ends = self.sizes[kept], self.ends[kept]
+            self.ids = self.ids[np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]
+            self.keys, self.sizes, self.ends, self.used = self.keys[kept], sizes, np.cumsum(sizes), self.used[kept]
+        found = [self._ids_of(unit) for unit in new]
+        sizes = np.array([len(f) for f in found], np.int64)
+        ends, at = len(self.ids) + np.cumsum(sizes), np.searchsorted(self.keys, hashes)
+        self.ids = np.concatenate((self.ids, np.array([i for f in found for i in f], self.kind)))
+        self.keys, self.ends, self.sizes = (np.insert(x, at, y) for x, y in ((self.keys, hashes), (self.ends, ends), (self.sizes, sizes)))
+        self.used = np.insert(self.used, at, self.turn)
+
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.searchsorted(self.keys, hashes)
+        return at, np.append(self.keys, np.uint64(0))[at] == hashes if len(self.keys) else np.zeros(len(at), bool)
+
+    def _encode_together(self, texts: list[str]) -> Iterator[np.ndarray]:
+        encoded = [t.encode("utf-8", "replace") for t in texts]
+        data = np.frombuffer(b"\n".join(encoded), np.uint8)
+        starts, ends = units(data)
+        hashes = span_hashes(BYTE_HASHES[FOLD[data]], starts, ends)
+        self.turn += 1
+        hashes, first, unit = np.unique(hashes, return_index=True, return_inverse=True)
+        at, known = self._places(hashes)
+        if not known.all():
+            raw, new = data.tobytes(), first[~known]
+            self._learn(hashes[~known], [raw[b:e].decode() for b, e in zip(starts[new].tolist(), ends[new].tolist(), strict=True)])
+            at, known = self._places(hashes)
+            if not known.all():  # older ones that had to go just now
+                yield from map(self._whole, texts)
+                return
+        self.used[at] = self.turn
+        sizes, last = self.sizes[at][unit], self.ends[at][unit]
+        stops = np.concatenate(([0], np.cumsum(sizes)))
+        ids = self.ids[np.repeat(last - stops[1:], sizes) + np.arange(stops[-1])]
+        borders = np.cumsum([0, *(len(e) + 1 for e in encoded)])
+        cuts = stops[np.searchsorted(starts, borders)].tolist()
+        yield from (ids[b:e] for b, e in zip(cuts[:-1], cuts[1:], strict=True))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text; a null text has none."""
+        held, size = [], 0
+        for text in texts:
+            text = text or ""
+            alone = not self.by_unit or len(text) > PIECE or any(mark in text for mark in self.marks)
+            if held and (alone or size + len(text) > PIECE):
+                yield from self._encode_together(held)
+                held, size = [], 0
+            if alone:
+                yield self._encode_long(text)
+            else:
+                held.append(text)
+                size += len(text)
+        if held:
+            yield from self._encode_together(held)
+
+    def _encode_long(self, text: str) -> np.ndarray:
+        if not self.by_unit or any(mark in text for mark in self.marks):
+            return self._whole(text)
+        parts, at = [], 0
+        while at < len(text):
+            end = at + PIECE if at + PIECE < len(text) else len(text)
+            if end < len(text):  # after the last space, or else before the next
+                end = text.rfind(" ", at, end) + 1 or text.find(" ", end)
+                end = end if end > 0 else len(text)
+            parts += self._encode_together([text[at:end]])
+            at = end
+        return np.concatenate(parts)
 
     def encode(self, text: str | None) -> np.ndarray:
-        chunks = re.split("[ \n]", text or "")
-        if new := {c for c in chunks if c not in self.known}:
-            if len(self.known) + len(new) > KNOWN_CHUNKS:
-                self.known = {"": b""}
-                new = set(chunks) - {""}
-            self._learn(new)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), self.kind)
+        return next(self.encode_all([text]))
 
 
 @lru_cache(maxsize=2)
-def encoder(tokenizer_file: str) -> ChunkEncoder:
+def encoder(tokenizer_file: str) -> TextEncoder:
     """One encoder per Python worker and file, kept from task to task."""
-    return ChunkEncoder(tokenizer_file)
+    return TextEncoder(tokenizer_file)
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -121,9 +232,9 @@ def _pack_documents(tokenizer_file: str, end_id: int, block_tokens: int):
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], names)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encode.encode(text.as_py())
-                docs.append(doc_id.as_py())
+            texts = (text.as_py() for text in batch["text"])
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode.encode_all(texts), strict=True):
+                docs.append(doc_id)
                 parts += [ids, end]
                 size += len(ids) + 1
                 if size >= block_tokens:

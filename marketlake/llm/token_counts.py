@@ -27,9 +27,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, version: str) -> DataFram
     """`docs` with `n_tokens` of the whole text and the `tokenizer` version that counted them."""
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = encoder(tokenizer_file).encode
+        encode = encoder(tokenizer_file).encode_all
         for texts in batches:
-            yield pa.array((len(encode(t.as_py())) for t in texts), pa.int64())
+            yield pa.array((len(ids) for ids in encode(t.as_py() for t in texts)), pa.int64())
 
     counted = docs.withColumn("n_tokens", F.arrow_udf(count, "bigint").asNondeterministic()("text"))
     return counted.withColumn("tokenizer", F.lit(version))

@@ -279,3 +279,16 @@ def test_token_ledger_counts_once(spark, documents, tmp_path):
     token_counts.commit_batch(token_counts.signed(counted.where("doc_id = 3"), -1), ledger, "third")
     assert [tuple(r) for r in token_counts.totals(spark, ledger).collect()] == [("x", "en", "v1", 1, 3)]
 
+
+
+def test_encoder_gives_the_tokenizers_ids():
+    """The texts are made up for the test."""
+    file = token_blocks.default_tokenizer_file()
+    texts = ["it's 'S \"'s'", "", " ", "ab1234-56", "É" * 9, "x" * 1_100_000, "ab Cd, " * 300_000, "a\x00b\x1cc\x85d�", "1² ½x", "<|endoftext|>a"]
+    texts += [f"A{chr(c)}b{chr(c)} {chr(c)}" for c in range(0x3000) if not 0xD800 <= c < 0xE000]
+    others = file.replace("word_bpe_49k", "byte_bpe_50k")
+    for name, known in ((file, 1_000_000), (file, 2_000), (others, 1_000_000)):
+        encoder, plain = token_blocks.TextEncoder(name, known), Tokenizer.from_file(name)
+        some = texts if name == file else texts[:400]
+        for ids, true in zip(encoder.encode_all(some), plain.encode_batch_fast(some, add_special_tokens=False), strict=True):
+            assert ids.tolist() == true.ids
