@@ -34,7 +34,7 @@ from marketlake.session import scratch_folder
 
 FOLD = letters_and_digits()
 #: A block ends after so many terms or documents.
-BLOCK_TERMS, BLOCK_DOCS = 2_000_000, 1 << 14
+BLOCK_TERMS, BLOCK_DOCS = 1_000_000, 1 << 14
 #: Queries are searched so many characters at a time.
 QUERY_CHARS = 4_000_000
 #: Inner cells round their greatest impact up to a whole number of steps.
