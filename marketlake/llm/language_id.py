@@ -9,7 +9,7 @@ Symbols are UTF-8 bytes, with A-Z as a-z and everything between words as one sym
 every labelled row; their number is bounded by the alphabet and the number of languages, not by
 the rows, so the finished tree goes to every task.
 
-Rows without text or language teach nothing. A text that is null or has no letter is `und` with
+Rows without text or language teach nothing, nor do empty texts. A text that is null or has no letter is `und` with
 score 0. If nothing was learned, every text is `und`. Equal code lengths go to the first language
 by name. Existing columns named like an added one are replaced.
 """
@@ -41,7 +41,9 @@ SYMBOLS = _symbols()
 def trigrams(text: str) -> np.ndarray:
     """Every symbol with the two before it as one number; a text starts as if after two gaps."""
     data = SYMBOLS[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]
-    data = np.concatenate((np.zeros(2, np.int32), data[np.append(True, (data[1:] != 0) | (data[:-1] != 0))][: len(data)]))
+    kept = np.ones(len(data), bool)
+    kept[1:] = (data[1:] != 0) | (data[:-1] != 0)
+    data = np.concatenate((np.zeros(2, np.int32), data[kept]))
     return (data[:-2] * N_SYMBOLS + data[1:-1]) * N_SYMBOLS + data[2:]
 
 
@@ -148,8 +150,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, labelled: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """`docs` without texts in no learned language: those that are `und`, or in which no language
-    is likelier than all others together."""
+    """`docs` without texts that have no letters, or in which no learned language is likelier than all
+    others together. Long texts in a language that wasn't learned stay, under the nearest one."""
     held = docs.select("text", F.struct("*").alias("document"))
     named = identify_languages(held, labelled)
     return named.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select("document.*")
