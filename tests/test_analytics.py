@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import table_dir
+from comparing import table_dir
 from marketlake.plans import approx, prediction, segments
 from marketlake.plans.models import country_facts, sales_layers, stg_sales_by_country
 from marketlake.sources.tables import read_sale_events

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import table_dir
+from comparing import table_dir
 from marketlake.plans.arrivals import late_arrival_report, with_arrival_position
 
 

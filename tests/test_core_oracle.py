@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck, table_dir
+from comparing import assert_same_rows, duck, table_dir
 from marketlake.plans import layers as L
 from marketlake.plans import models as M
 

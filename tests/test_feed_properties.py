@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from marketlake.plans.feeds import FEED_TEXT_TYPED_SQL, feed_text_typed
 from marketlake.schemas import SALE_FEED_TEXT
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, table_dir
+from comparing import assert_same_rows, duck, table_dir
 from marketlake.jobs.build_models import build_sales_models
 from marketlake.jobs.refresh import LAKE_CATEGORY, Layout, append_and_refresh, full_refresh, refresh_outputs
 from marketlake.jobs.transform import read_lookup, read_sales, transform_sales

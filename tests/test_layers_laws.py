@@ -1,6 +1,6 @@
 """Invariants of the id rule and the country lookup on dirty input."""
 
-from conftest import table_dir
+from comparing import table_dir
 from pyspark.sql import functions as F
 
 from marketlake.operators.cleaning import duplicate_ids

@@ -3,7 +3,7 @@ joined by broadcast."""
 
 import pytest
 
-from conftest import table_dir
+from comparing import table_dir
 from marketlake.plans import approx, feeds, layers, models, quality, rates, reports
 
 

@@ -8,7 +8,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from marketlake.schemas import SALE_EVENTS
 from marketlake.sinks.csv import write_csv
 from marketlake.sources.csv import read_csv

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from marketlake.operators.cleaning import clean_sales, duplicate_ids, unique_sales
 from marketlake.schemas import SALE_EVENTS
 from marketlake.sinks.csv import write_csv
