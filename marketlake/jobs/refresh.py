@@ -1,8 +1,8 @@
 """End-to-end runs: a raw sales folder through to the nine models, in one session.
 
 Every step replaces its own outputs, so running again, or again after a run stopped midway,
-gives the same tables. Appending a batch lands it in its own lake subfolder (replacing only that
-subfolder on a rerun) and then rebuilds everything derived from the lake: the id rule and the
+gives the same tables. Appending a batch lands it beside the others (replacing only that
+batch on a rerun) and then rebuilds everything derived from the lake: the id rule and the
 country numbering depend on all sales, so a new batch can remove earlier sales and renumber
 countries, and a rebuild is what keeps every table equal to a full run over all batches.
 """
@@ -18,7 +18,8 @@ from marketlake.jobs.transform import TransformOutputs, transform_sales
 from marketlake.jobs.warehouse import load_warehouse_tables
 from marketlake.plans.models import MODEL_NAMES
 from marketlake.sinks.tables import qualified, row_counts
-from marketlake.sources.landing import category_path, ingest_sales_files
+from marketlake.sources.lake import read_landed
+from marketlake.sources.landing import ingest_sales_files
 
 LAKE_CATEGORY = "lake"
 
@@ -50,7 +51,7 @@ def refresh_outputs(spark: SparkSession, layout: Layout, namespace: str) -> Data
         "sales_clustered": qualified(namespace, "sales_clustered"),
     }
     tables.update({m: qualified(namespace, m) for m in MODEL_NAMES})
-    lake_rows = spark.read.parquet(category_path(layout.lake_root, LAKE_CATEGORY)).groupBy().count()
+    lake_rows = read_landed(spark, layout.lake_root, LAKE_CATEGORY).groupBy().count()
     lake = lake_rows.selectExpr("'lake' AS table_name", "`count` AS rows")
     return lake.unionByName(row_counts(spark, tables))
 

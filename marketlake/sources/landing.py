@@ -5,12 +5,10 @@ A landing folder may mix CSV ('.csv'), gzip CSV ('.csv.gz'), zipped CSV ('.zip')
 not descended), all with the same declared schema, and the scans are combined by column name.
 Markers such as `_SUCCESS`, unknown suffixes and files without data rows contribute nothing.
 
-A lake category is a Parquet folder `<lake_root>/<category>` with one `batch=<id>` subfolder per
-landing. Landing without a batch id replaces the whole category; with one it replaces only that
-batch's subfolder, so appending a batch twice changes nothing and earlier rows always stay. A
-folder without a readable file is an error, and leaves the lake as it was. Landed rows keep their source file and
-format as two lineage columns; readers of the category select the declared columns, and the
-per-file row counts are read from the lineage columns instead of parsing the inputs again.
+Landed rows go to a lake category (see `marketlake.sources.lake`), with their source file and format
+as two lineage columns. Readers of the category select the declared columns, and the per-file row
+counts are read from the lineage columns instead of parsing the inputs again. A folder without a
+readable file is an error, and leaves the lake as it was.
 """
 
 from __future__ import annotations
@@ -27,14 +25,10 @@ from pyspark.sql import types as T
 
 from marketlake.schemas import SALE_EVENTS
 from marketlake.sources.csv import read_csv
+from marketlake.sources.lake import is_missing_path, land, read_landed
 from marketlake.sources.zipcsv import read_csv_zip
 
 
-def is_missing_path(err: AnalysisException) -> bool:
-    """Whether a read failed only because no file matched the path."""
-    return err.getCondition() == "PATH_NOT_FOUND"
-
-
 # Input formats by file suffix, in the order they are scanned.
 FORMAT_GLOBS = {
     "csv": "*.csv",
@@ -44,17 +38,13 @@ FORMAT_GLOBS = {
 }
 
 
-#: The batch that a landing without an id writes.
-WHOLE_CATEGORY = "whole"
-
-
 def declared_columns(df: DataFrame, schema: T.StructType) -> list[Column]:
     """The schema's columns, cast from the types that the files hold; absent ones are NULL."""
     held = {c.lower() for c in df.columns}
     return [(F.col(f.name) if f.name.lower() in held else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
 
 
-def _parquet_tables(spark: SparkSession, path: str) -> list[DataFrame]:
+def parquet_tables(spark: SparkSession, path: str) -> list[DataFrame]:
     """The Parquet files under `path` with the columns of all of them: one table, or if a column's
     type differs between files, one for each schema."""
     try:
@@ -75,7 +65,7 @@ def _parquet_tables(spark: SparkSession, path: str) -> list[DataFrame]:
 
 def _read_parquet(spark: SparkSession, path: str, schema: T.StructType, with_source: bool) -> DataFrame:
     source = [F.col("_metadata.file_name").alias("_source_file")] if with_source else []
-    return reduce(DataFrame.union, (df.select(*declared_columns(df, schema), *source) for df in _parquet_tables(spark, path)))
+    return reduce(DataFrame.union, (df.select(*declared_columns(df, schema), *source) for df in parquet_tables(spark, path)))
 
 
 READERS = {
@@ -133,30 +123,9 @@ def ingest_row_counts(landing: DataFrame) -> DataFrame:
     )
 
 
-def category_path(lake_root: str, category: str) -> str:
-    return f"{lake_root.rstrip('/')}/{category}"
-
-
-def land(df: DataFrame, lake_root: str, category: str, batch: str | None = None) -> str:
-    """Write `df` as Parquet into the category and return its path.
-
-    Without a batch the category is replaced as a whole. With a batch only the `batch=<id>`
-    subfolder is replaced (dynamic partition overwrite), which makes appends idempotent.
-    """
-    path = category_path(lake_root, category)
-    (
-        df.withColumn("batch", F.lit(WHOLE_CATEGORY if batch is None else str(batch)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if batch is None else "dynamic")
-        .partitionBy("batch")
-        .parquet(path)
-    )
-    return path
-
-
 def read_category(spark: SparkSession, lake_root: str, category: str, schema: T.StructType = SALE_EVENTS) -> DataFrame:
     """Every Parquet file of a lake category as one table, repeated rows kept."""
-    df = spark.read.parquet(category_path(lake_root, category))
+    df = read_landed(spark, lake_root, category)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -180,8 +149,6 @@ def ingest_sales_files(
     the counts come from the landed lineage columns.
     """
     land(read_landing_folder(spark, folder, schema, name_prefix), lake_root, category, batch)
-    landed = spark.read.parquet(category_path(lake_root, category))
-    if batch is not None:
-        landed = landed.filter(F.col("batch") == str(batch))
+    landed = read_landed(spark, lake_root, category, batch)
     counts = ingest_row_counts(landed.select("_source_file", "_format"))
     return read_category(spark, lake_root, category, schema), counts

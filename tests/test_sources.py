@@ -12,6 +12,7 @@ from comparing import assert_same_rows
 from marketlake.schemas import SALE_EVENTS
 from marketlake.sinks.csv import write_csv
 from marketlake.sources.csv import read_csv
+from marketlake.sources.lake import read_landed
 from marketlake.sources.landing import (
     ingest_row_counts,
     ingest_sales_files,
@@ -182,7 +183,7 @@ def test_lake_keeps_lineage_but_readers_see_declared_columns(spark, scratch):
     df = odd_rows(spark)
     build_landing(spark, f"{scratch}/landing", df)
     lake, counts = ingest_sales_files(spark, f"{scratch}/landing", f"{scratch}/lake")
-    stored = spark.read.parquet(f"{scratch}/lake/lake")
+    stored = read_landed(spark, f"{scratch}/lake", "lake")
     assert {"_source_file", "_format"} <= set(stored.columns)
     assert lake.columns == [f.name for f in SALE_EVENTS.fields]
     per_file = {r._source_file: r["count"] for r in stored.groupBy("_source_file").count().collect()}
