@@ -7,7 +7,7 @@ partitioned on `cc_ref` can then prune inactive countries with a single range pr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import plain_decimal_to_double, range_bucket
@@ -21,12 +21,13 @@ def country_code_ref(unique: DataFrame) -> DataFrame:
     distinct code, which is a few hundred rows whatever the number of sales.
     """
     counts = unique.groupBy("country_code").agg(F.count(F.lit(1)).alias("count"))
-    order = Window.orderBy(F.desc("count"), F.asc_nulls_last("country_code"))
-    return counts.select(
-        F.col("count"),
-        F.col("country_code"),
-        (F.row_number().over(order) - 1).cast("long").alias("cc_ref"),
-    ).select(*COUNTRY_REF_COLUMNS)
+    return counts.select("count", "country_code", country_number("count").alias("cc_ref")).select(*COUNTRY_REF_COLUMNS)
+
+
+def country_number(count: str) -> Column:
+    """The 0-based rank of a row per country by its number of sales, ties by code with NULL last."""
+    order = Window.orderBy(F.desc_nulls_last(count), F.asc_nulls_last("country_code"))
+    return (F.row_number().over(order) - 1).cast("long")
 
 
 def attach_country_ref(unique: DataFrame, refs: DataFrame) -> DataFrame:
