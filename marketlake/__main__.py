@@ -28,7 +28,7 @@ from marketlake.sources.landing import ingest_sales_files
 # Modules holding `run_<report>(spark, tables_dir)` functions, searched in this order.
 REPORT_MODULES = [
     "marketlake.plans.layers",
-    "marketlake.plans.models",
+    "marketlake.jobs.runs",
     "marketlake.plans.reports",
     "marketlake.plans.feeds",
     "marketlake.plans.quality",
@@ -37,6 +37,9 @@ REPORT_MODULES = [
     "marketlake.plans.segments",
     "marketlake.plans.prediction",
     "marketlake.plans.arrivals",
+    "marketlake.plans.audit",
+    "marketlake.plans.charts",
+    "marketlake.plans.forecast",
 ]
 
 

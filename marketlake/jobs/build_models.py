@@ -8,6 +8,9 @@ later model reads the earlier tables, which are small and so joined by broadcast
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.plans.models import (
@@ -53,24 +56,31 @@ def build_sales_models(
     warehouse_root: str,
     active_min_sales: int = ACTIVE_COUNTRY_MIN_SALES,
     listed_min_sales: int = LISTED_COUNTRY_MIN_SALES,
+    names: Iterable[str] = tuple(MODEL_NAMES),
 ) -> DataFrame:
-    """Publish the views, write the tables, and return (model, rows) for the nine models."""
+    """Publish the views and write the tables of `names`, and of the models that they are made from.
+    Returns (model, rows) for `names`."""
     root = f"{warehouse_root.rstrip('/')}/{namespace}"
-    for name, sql in staging_view_sql(namespace, active_min_sales).items():
-        publish_view(spark, namespace, name, sql)
+    views = staging_view_sql(namespace, active_min_sales)
+    tables = {
+        "country_facts": lambda: country_facts(model("stg_sales_by_country")),
+        "country_facts_view": lambda: country_facts_view(model("country_facts"), model("stg_country_code_ref"), listed_min_sales),
+        "artist_facts": lambda: artist_facts(model("stg_higher_activity_countries")),
+        "artist_max_sales_facts": lambda: artist_max_sales_facts(model("artist_facts")),
+        "artist_max_avg_facts": lambda: artist_max_avg_facts(model("artist_facts")),
+        "complete_artist_by_country": lambda: complete_artist_by_country(
+            model("stg_country_code_ref"), model("artist_max_sales_facts"), model("artist_max_avg_facts")
+        ),
+    }
 
-    def table(name: str) -> DataFrame:
+    @cache
+    def model(name: str) -> DataFrame:
+        if name in views:
+            publish_view(spark, namespace, name, views[name])
+        else:
+            write_table(tables[name](), namespace, name, f"{root}/{name}")
         return spark.table(qualified(namespace, name))
 
-    def save(df: DataFrame, name: str) -> DataFrame:
-        write_table(df, namespace, name, f"{root}/{name}")
-        return table(name)
-
-    refs = table("stg_country_code_ref")
-    facts = save(country_facts(table("stg_sales_by_country")), "country_facts")
-    save(country_facts_view(facts, refs, listed_min_sales), "country_facts_view")
-    a_facts = save(artist_facts(table("stg_higher_activity_countries")), "artist_facts")
-    max_sales = save(artist_max_sales_facts(a_facts), "artist_max_sales_facts")
-    max_avg = save(artist_max_avg_facts(a_facts), "artist_max_avg_facts")
-    save(complete_artist_by_country(refs, max_sales, max_avg), "complete_artist_by_country")
-    return row_counts(spark, {m: qualified(namespace, m) for m in MODEL_NAMES}, label="model")
+    for name in names:
+        model(name)
+    return row_counts(spark, {m: qualified(namespace, m) for m in names}, label="model")

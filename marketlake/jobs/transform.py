@@ -55,15 +55,21 @@ def transform_sales(
     max_sales_files: int = SALES_CSV_FILES,
 ) -> TransformOutputs:
     """Write the sales table, the lookup table and their CSV exports; each run replaces them."""
-    paths = output_paths(out_root)
-    clean = clean_sales(read_category(spark, lake_root, category))
+    paths = publish_sales(read_category(spark, lake_root, category), out_root)
+    export_sales_csv(spark, paths, max_sales_files)
+    return paths
+
+
+def publish_sales(raw: DataFrame, out_root: str) -> TransformOutputs:
+    """Write the repeated prefixes, the lookup table and the sales table of the raw rows."""
+    spark, paths = raw.sparkSession, output_paths(out_root)
+    clean = clean_sales(raw)
     duplicate_ids(clean).write.mode("overwrite").parquet(paths.repeated_path)
     repeated = spark.read.parquet(paths.repeated_path).select("intId")
     unique = clean.join(repeated, "intId", "left_anti").select(*CLEAN_SALES_COLUMNS)
     country_code_ref(unique).write.mode("overwrite").parquet(paths.lookup_path)
     refs = spark.read.parquet(paths.lookup_path).select(*COUNTRY_REF_COLUMNS)
     attach_country_ref(unique, refs).write.mode("overwrite").parquet(paths.sales_path)
-    export_sales_csv(spark, paths, max_sales_files)
     return paths
 
 

@@ -10,13 +10,17 @@ in proportion to the folder's size.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.jobs.transform import TransformOutputs
 from marketlake.sinks.tables import qualified, range_clustered, register_external_table, write_table
 
-WAREHOUSE_TABLES = ["sales_external", "country_code_ref_external", "sales_partitioned", "sales_clustered"]
+EXTERNAL_TABLES = ("sales_external", "country_code_ref_external")
+#: The copies of sales and how their rows are sorted.
+COPIES = {"sales_partitioned": ["cc_ref", "intId"], "sales_clustered": ["cc_ref", "artist_name", "intId"]}
 
 
 def load_warehouse_tables(
@@ -25,29 +29,25 @@ def load_warehouse_tables(
     namespace: str,
     warehouse_root: str,
     partitions: int | None = None,
+    copies: Iterable[str] = tuple(COPIES),
 ) -> DataFrame:
-    """Register and write the four warehouse tables; returns (table_name, rows, partitions)."""
+    """Register the outputs as tables and write the copies; returns (table_name, rows, partitions)."""
     root = f"{warehouse_root.rstrip('/')}/{namespace}"
-    register_external_table(spark, namespace, "sales_external", outputs.sales_path)
-    register_external_table(spark, namespace, "country_code_ref_external", outputs.lookup_path)
+    for name, path in zip(EXTERNAL_TABLES, (outputs.sales_path, outputs.lookup_path), strict=True):
+        register_external_table(spark, namespace, name, path)
     sales = spark.table(qualified(namespace, "sales_external"))
-    write_table(
-        range_clustered(sales, ["cc_ref", "intId"], partitions),
-        namespace, "sales_partitioned", f"{root}/sales_partitioned", partition_by=["cc_ref"],
-    )
-    write_table(
-        range_clustered(sales, ["cc_ref", "artist_name", "intId"], partitions),
-        namespace, "sales_clustered", f"{root}/sales_clustered", partition_by=["cc_ref"],
-    )
-    return warehouse_table_counts(spark, namespace)
-
-
-def warehouse_table_counts(spark: SparkSession, namespace: str) -> DataFrame:
-    """Rows per warehouse table, and distinct cc_ref values for the two partitioned copies."""
+    for name in copies:
+        rows = range_clustered(sales, COPIES[name], partitions)
+        write_table(rows, namespace, name, f"{root}/{name}", partition_by=["cc_ref"])
+    return warehouse_table_counts(spark, namespace, copies)
+
+
+def warehouse_table_counts(spark: SparkSession, namespace: str, copies: Iterable[str] = tuple(COPIES)) -> DataFrame:
+    """Rows per warehouse table, and distinct cc_ref values for the partitioned copies."""
     parts = []
-    for name in WAREHOUSE_TABLES:
+    for name in (*EXTERNAL_TABLES, *copies):
         df = spark.table(qualified(namespace, name))
-        partitions = F.countDistinct("cc_ref") if name in ("sales_partitioned", "sales_clustered") else F.lit(0)
+        partitions = F.countDistinct("cc_ref") if name in COPIES else F.lit(0)
         parts.append(
             df.agg(F.count(F.lit(1)).alias("rows"), partitions.cast("long").alias("partitions")).select(
                 F.lit(name).alias("table_name"), "rows", "partitions"

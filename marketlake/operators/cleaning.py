@@ -90,12 +90,13 @@ def duplicate_ids(clean: DataFrame) -> DataFrame:
 def drop_ambiguous_ids(rows: DataFrame) -> DataFrame:
     """Rows (with an `intId` column) whose prefix occurs on exactly one row.
 
-    Written as an anti join against the repeated prefixes. No broadcast hint: the set of repeated
-    prefixes has no bound, so the join is planned by size, and adaptive execution turns it into a
-    broadcast when the measured set is small or splits a skewed prefix across tasks otherwise.
+    One aggregation by prefix counts its rows and keeps any one of them: the only one, if the count
+    is 1. So the rows are read and shuffled once, a prefix on very many rows is one row per map task
+    before the shuffle, and columns that the caller doesn't use are never read.
     """
-    repeated = duplicate_ids(rows.select("intId")).select("intId")
-    return rows.join(repeated, on="intId", how="left_anti")
+    kept = [F.any_value(c).alias(c) for c in rows.columns if c != "intId"]
+    by_id = rows.groupBy("intId").agg(F.count(F.lit(1)).alias("_rows"), *kept)
+    return by_id.filter(F.col("_rows") == 1).select(*rows.columns)
 
 
 def unique_sales(clean: DataFrame) -> DataFrame:

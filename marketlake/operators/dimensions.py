@@ -30,6 +30,14 @@ def country_number(count: str) -> Column:
     return (F.row_number().over(order) - 1).cast("long")
 
 
+def with_country_number(rows: DataFrame, refs: DataFrame) -> DataFrame:
+    """Rows with a `country_code` and their country's `cc_ref`; rows without a country are dropped.
+
+    Reports group by code first and number the groups, so that no single sale is shuffled for it.
+    """
+    return rows.join(refs.filter(F.col("country_code").isNotNull()).select("country_code", "cc_ref"), "country_code")
+
+
 def attach_country_ref(unique: DataFrame, refs: DataFrame) -> DataFrame:
     """The published sales: unambiguous sales with a country, plus that country's `cc_ref`.
 
@@ -37,9 +45,7 @@ def attach_country_ref(unique: DataFrame, refs: DataFrame) -> DataFrame:
     row per distinct code; the planner broadcasts it when its measured size is below the broadcast
     threshold (always, once the lookup is a written table) and shuffles both sides otherwise.
     """
-    sales = unique.filter(F.col("country_code").isNotNull())
-    lookup = refs.filter(F.col("country_code").isNotNull()).select("country_code", "cc_ref")
-    return sales.join(lookup, on="country_code", how="inner").select(*SALES_COLUMNS)
+    return with_country_number(unique, refs).select(*SALES_COLUMNS)
 
 
 def max_country_ref(refs: DataFrame) -> DataFrame:
@@ -65,17 +71,19 @@ def numeric_intid(unique: DataFrame) -> DataFrame:
     return unique.select("intId", plain_decimal_to_double("intId").alias("intId_value"))
 
 
-def range_bucket_counts(sales: DataFrame, refs: DataFrame, step: int = 1) -> DataFrame:
-    """Sales per integer range bucket over the bounds 0, step, ..., max cc_ref.
+def range_bucket_counts(refs: DataFrame, step: int = 1) -> DataFrame:
+    """Published sales per integer range bucket over the bounds 0, step, ..., max cc_ref.
 
+    The lookup already counts the sales of each country, and all sales of a country share a bucket.
     The upper bound is a scalar subquery, evaluated once and inlined into the bucket expression.
     """
     upper = max_country_ref(refs).scalar()
     return (
-        sales.select(F.col("cc_ref"), range_bucket("cc_ref", 0, upper, step).alias("bucket"))
+        refs.filter(F.col("country_code").isNotNull())
+        .select("count", "cc_ref", range_bucket("cc_ref", 0, upper, step).alias("bucket"))
         .groupBy("bucket")
         .agg(
-            F.count(F.lit(1)).alias("sales"),
+            F.sum("count").alias("sales"),
             F.min("cc_ref").alias("min_cc_ref"),
             F.max("cc_ref").alias("max_cc_ref"),
         )

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import id_prefix, plain_decimal_to_double, text_to_epoch
-from marketlake.operators.aggregates import money_mean, money_sum, rows
+from marketlake.operators.aggregates import rows
 from marketlake.plans import duckdb_sql as R
-from marketlake.plans.models import sales_layers
+from marketlake.plans.models import sales_layers, spend_by_country
 from marketlake.schemas import RAW_SALE_COLUMNS
 from marketlake.sources.tables import read_sale_events, read_sale_feed_text
 
@@ -66,22 +66,8 @@ def cross_feed_repeats(events: DataFrame, feed: DataFrame) -> DataFrame:
 
 def country_facts_both_feeds(union: DataFrame) -> DataFrame:
     """Country spend over both feeds, applying the id rule and country numbering to all rows."""
-    sales = sales_layers(union).sales
-    return (
-        sales.groupBy("cc_ref", "country_code")
-        .agg(
-            rows().alias("total_transactions"),
-            money_sum().alias("total_sales_usd"),
-            money_mean().alias("average_sale_usd"),
-        )
-        .select(
-            F.col("cc_ref").alias("ref"),
-            "country_code",
-            "total_transactions",
-            "total_sales_usd",
-            "average_sale_usd",
-        )
-    )
+    layers = sales_layers(union)
+    return spend_by_country(layers.located, layers.refs)
 
 
 def run_feed_text_typed(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketlake.operators.cleaning import duplicate_ids
 from marketlake.operators.dimensions import (
     activity_cutoff,
+    attach_country_ref,
     max_country_ref,
     numeric_intid,
     range_bucket_counts,
@@ -16,6 +17,7 @@ from marketlake.operators.dimensions import (
 from marketlake.plans import duckdb_sql as R
 from marketlake.plans.models import sales_layers
 from marketlake.schemas import SALE_EVENTS
+from marketlake.session import scratch_folder
 from marketlake.sources.tables import read_sale_events
 
 
@@ -45,7 +47,11 @@ def run_country_code_ref(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sales_with_country_ref(spark: SparkSession, root: str) -> DataFrame:
-    return sales_layers(read_sale_events(spark, root)).sales
+    """The lookup is written first, so that the planner knows its size and doesn't shuffle the sales."""
+    layers = sales_layers(read_sale_events(spark, root))
+    path = scratch_folder(spark, "country-lookup")
+    layers.refs.write.parquet(path)
+    return attach_country_ref(layers.unique, spark.read.parquet(path))
 
 
 def run_max_country_ref(spark: SparkSession, root: str) -> DataFrame:
@@ -61,8 +67,7 @@ def run_numeric_intid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_range_bucket_counts(spark: SparkSession, root: str) -> DataFrame:
-    layers = sales_layers(read_sale_events(spark, root))
-    return range_bucket_counts(layers.sales, layers.refs)
+    return range_bucket_counts(sales_layers(read_sale_events(spark, root)).refs)
 
 
 def run_preview_sales(spark: SparkSession, root: str) -> DataFrame:

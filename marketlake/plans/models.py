@@ -14,16 +14,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import to_money
 from marketlake.operators.aggregates import money_mean, money_sum
 from marketlake.operators.cleaning import clean_sales, unique_sales
-from marketlake.operators.dimensions import activity_cutoff, attach_country_ref, country_code_ref
+from marketlake.operators.dimensions import activity_cutoff, attach_country_ref, country_code_ref, with_country_number
 from marketlake.operators.ranking import winners_or_null
 from marketlake.plans import duckdb_sql as R
-from marketlake.sources.tables import read_sale_events
 
 ACTIVE_COUNTRY_MIN_SALES = 20
 LISTED_COUNTRY_MIN_SALES = 100
@@ -101,6 +100,18 @@ def country_facts(stg_sales: DataFrame, ordered: bool = True) -> DataFrame:
     return out.orderBy(F.desc("average_sale_usd")) if ordered else out
 
 
+def spend_by_country(sales: DataFrame, refs: DataFrame) -> DataFrame:
+    """The facts of `country_facts` with the country's code, from sales without a country number."""
+    facts = sales.groupBy("country_code").agg(
+        F.count(F.lit(1)).alias("total_transactions"),
+        money_sum().alias("total_sales_usd"),
+        money_mean().alias("average_sale_usd"),
+    )
+    return with_country_number(facts, refs).select(
+        F.col("cc_ref").alias("ref"), "country_code", "total_transactions", "total_sales_usd", "average_sale_usd"
+    )
+
+
 def country_facts_view(
     facts: DataFrame,
     refs: DataFrame,
@@ -199,7 +210,7 @@ def all_models(
     return Models(
         stg_country_code_ref=stg_country_code_ref(refs),
         stg_sales_by_country=stg_sales,
-        stg_higher_activity_countries=stg_active.orderBy(F.asc("cc_ref"), F.asc("artist_name")),
+        stg_higher_activity_countries=stg_higher_activity_countries(sales, refs, active_min_sales),
         country_facts=facts.orderBy(F.desc("average_sale_usd")),
         country_facts_view=country_facts_view(facts, refs, listed_min_sales),
         artist_facts=a_facts.orderBy(F.asc("cc_ref"), F.desc("total_sales_usd")),
@@ -224,47 +235,6 @@ VIEW_MODELS = MODEL_NAMES[:3]
 TABLE_MODELS = MODEL_NAMES[3:]
 
 
-def _models(spark: SparkSession, root: str) -> Models:
-    layers = sales_layers(read_sale_events(spark, root))
-    return all_models(layers.sales, layers.refs)
-
-
-def run_stg_country_code_ref(spark: SparkSession, root: str) -> DataFrame:
-    return _models(spark, root).stg_country_code_ref
-
-
-def run_stg_sales_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return _models(spark, root).stg_sales_by_country
-
-
-def run_stg_higher_activity_countries(spark: SparkSession, root: str) -> DataFrame:
-    return _models(spark, root).stg_higher_activity_countries
-
-
-def run_country_facts(spark: SparkSession, root: str) -> DataFrame:
-    return _models(spark, root).country_facts
-
-
-def run_country_facts_view(spark: SparkSession, root: str) -> DataFrame:
-    return _models(spark, root).country_facts_view
-
-
-def run_artist_facts(spark: SparkSession, root: str) -> DataFrame:
-    return _models(spark, root).artist_facts
-
-
-def run_artist_max_sales_facts(spark: SparkSession, root: str) -> DataFrame:
-    return _models(spark, root).artist_max_sales_facts
-
-
-def run_artist_max_avg_facts(spark: SparkSession, root: str) -> DataFrame:
-    return _models(spark, root).artist_max_avg_facts
-
-
-def run_complete_artist_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return _models(spark, root).complete_artist_by_country
-
-
 # The same models stated in DuckDB SQL over the raw tables; the tests compare the two.
 
 _MODEL_CTES = f"""

@@ -118,8 +118,10 @@ def amount_model_quality(raw: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def run_predict_amount_paid_usd(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_sale_events(spark, root)
-    model = train_and_save(spark, raw, scratch_folder(spark, "amount-model"))
+    """The predictions; the model is saved, with its error and the baseline's beside it."""
+    raw, path = read_sale_events(spark, root), scratch_folder(spark, "amount-model")
+    model = train_and_save(spark, raw, path)
+    amount_model_quality(raw, model).write.parquet(f"{path}-errors")
     _, test = split_rows(raw)
     return predict_amount(model, test).select("_id", "predicted_usd")
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from marketlake.functions.columns import monday_of, to_money
 from marketlake.operators.aggregates import money_mean, money_sum, rows
 from marketlake.operators.cleaning import raw_rows_with_unique_ids
+from marketlake.operators.dimensions import with_country_number
 from marketlake.operators.ranking import top_with_ties
 from marketlake.plans import duckdb_sql as R
-from marketlake.plans.models import sales_layers
+from marketlake.plans.models import sales_layers, spend_by_country
 from marketlake.sources.tables import read_country_codes, read_sale_events
 
 
@@ -32,22 +33,22 @@ def monthly_artist_revenue(unique: DataFrame) -> DataFrame:
     )
 
 
-def top3_artists_by_country(sales: DataFrame, k: int = 3) -> DataFrame:
+def top3_artists_by_country(sales: DataFrame, refs: DataFrame, k: int = 3) -> DataFrame:
     """The k highest-earning artists of every country, ties kept (so possibly more than k)."""
-    totals = sales.groupBy("cc_ref", "country_code", F.col("artist_name").alias("artist")).agg(
+    totals = sales.groupBy("country_code", F.col("artist_name").alias("artist")).agg(
         money_sum().alias("total_sales_usd")
     )
-    return top_with_ties(totals, ["cc_ref"], "total_sales_usd", k=k, rank_col="rank").select(
+    top = top_with_ties(totals, ["country_code"], "total_sales_usd", k=k, rank_col="rank")
+    return with_country_number(top, refs).select(
         "cc_ref", "country_code", "artist", "total_sales_usd", "rank"
     )
 
 
-def top_artist_by_sale_count(sales: DataFrame) -> DataFrame:
+def top_artist_by_sale_count(sales: DataFrame, refs: DataFrame) -> DataFrame:
     """The artists with the most sales (by number) in every country, ties kept."""
-    counts = sales.groupBy("cc_ref", "country_code", F.col("artist_name").alias("artist")).agg(
-        rows().alias("sales")
-    )
-    return top_with_ties(counts, ["cc_ref"], "sales", k=1).select("cc_ref", "country_code", "artist", "sales")
+    counts = sales.groupBy("country_code", F.col("artist_name").alias("artist")).agg(rows().alias("sales"))
+    top = top_with_ties(counts, ["country_code"], "sales", k=1)
+    return with_country_number(top, refs).select("cc_ref", "country_code", "artist", "sales")
 
 
 def item_type_mix_by_country(raw_unique: DataFrame) -> DataFrame:
@@ -154,19 +155,17 @@ def country_facts_by_month(sales: DataFrame) -> DataFrame:
     )
 
 
-def country_facts_named(facts: DataFrame, refs: DataFrame, country_codes: DataFrame) -> DataFrame:
+def country_facts_named(facts: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Country spend with the country's code, name, local currency and EU membership.
 
-    Codes missing from the dictionary keep NULL name, currency and membership. The dictionary is
-    joined by broadcast after a row-count check; the facts are one row per country already.
+    Codes missing from the dictionary keep NULL name, currency and membership. The facts are one row
+    per country already.
     """
-    lookup = refs.select(F.col("cc_ref").alias("ref"), "country_code")
     dictionary = (
         country_codes.select(F.col("code").alias("country_code"), "name", F.col("currency").alias("local_currency"), "eu_member")
     )
     return (
-        facts.join(lookup, "ref", "left")
-        .join(dictionary, "country_code", "left")
+        facts.join(dictionary, "country_code", "left")
         .select(
             "ref", "country_code", "name", "local_currency", "eu_member",
             "total_transactions", "average_sale_usd", "total_sales_usd",
@@ -224,11 +223,13 @@ def run_monthly_artist_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_top3_artists_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return top3_artists_by_country(sales_layers(read_sale_events(spark, root)).sales)
+    layers = sales_layers(read_sale_events(spark, root))
+    return top3_artists_by_country(layers.located, layers.refs)
 
 
 def run_top_artist_by_sale_count(spark: SparkSession, root: str) -> DataFrame:
-    return top_artist_by_sale_count(sales_layers(read_sale_events(spark, root)).sales)
+    layers = sales_layers(read_sale_events(spark, root))
+    return top_artist_by_sale_count(layers.located, layers.refs)
 
 
 def run_item_type_mix_by_country(spark: SparkSession, root: str) -> DataFrame:
@@ -265,11 +266,8 @@ def run_country_facts_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_country_facts_named(spark: SparkSession, root: str) -> DataFrame:
-    from marketlake.plans.models import country_facts, stg_sales_by_country
-
     layers = sales_layers(read_sale_events(spark, root))
-    facts = country_facts(stg_sales_by_country(layers.sales), ordered=False)
-    return country_facts_named(facts, layers.refs, read_country_codes(spark, root))
+    return country_facts_named(spend_by_country(layers.located, layers.refs), read_country_codes(spark, root))
 
 
 def run_artist_facts_all_countries(spark: SparkSession, root: str) -> DataFrame:

@@ -10,25 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.plans.models import country_facts, sales_layers, stg_sales_by_country
+from marketlake.plans.models import sales_layers, spend_by_country
 from marketlake.session import checkpoint_root
 from marketlake.sources.tables import read_sale_events
 
 SEGMENTS = 4
 
 
-def country_points(facts: DataFrame, refs: DataFrame) -> DataFrame:
+def country_points(facts: DataFrame) -> DataFrame:
     """(ref, country_code, x, y): x = log10(sales), y = mean sale; countries without a mean drop."""
-    lookup = refs.select(F.col("cc_ref").alias("ref"), "country_code")
-    return (
-        facts.filter(F.col("average_sale_usd").isNotNull())
-        .join(lookup, "ref", "left")
-        .select(
-            "ref",
-            "country_code",
-            F.log10(F.col("total_transactions").cast("double")).alias("x"),
-            F.col("average_sale_usd").cast("double").alias("y"),
-        )
+    return facts.filter(F.col("average_sale_usd").isNotNull()).select(
+        "ref",
+        "country_code",
+        F.log10(F.col("total_transactions").cast("double")).alias("x"),
+        F.col("average_sale_usd").cast("double").alias("y"),
     )
 
 
@@ -65,10 +60,10 @@ def kmeans_fixed_start(points: DataFrame, k: int = SEGMENTS):
             return assignment, centers
 
 
-def country_spend_segments(facts: DataFrame, refs: DataFrame, k: int = SEGMENTS) -> DataFrame:
+def country_spend_segments(facts: DataFrame, k: int = SEGMENTS) -> DataFrame:
     """Each country with its segment and the segment's final center."""
     # One row per country: a single partition keeps the float sums of every iteration in one order.
-    points = country_points(facts, refs).coalesce(1).checkpoint(eager=True)
+    points = country_points(facts).coalesce(1).checkpoint(eager=True)
     n = points.count()
     if n == 0:
         return points.select(
@@ -94,5 +89,4 @@ def country_spend_segments(facts: DataFrame, refs: DataFrame, k: int = SEGMENTS)
 def run_country_spend_segments(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     layers = sales_layers(read_sale_events(spark, root))
-    facts = country_facts(stg_sales_by_country(layers.sales), ordered=False)
-    return country_spend_segments(facts, layers.refs)
+    return country_spend_segments(spend_by_country(layers.located, layers.refs))

@@ -123,7 +123,7 @@ def ingest_changed_exports(
     its declared type becomes NULL, and so does a column that an export lacks. Added columns are kept.
 
     Returns the category read back, and (file_name, column_name, unreadable) with the number of values
-    that didn't read.
+    that didn't read, which is landed as the category `<category>_unreadable`.
     """
     text = read_csv_as_text(spark, folder)
     parts = [] if text is None else [_as_declared(text, schema)]
@@ -139,4 +139,5 @@ def ingest_changed_exports(
     land(_union(parts), lake_root, category)
     landed = read_landed(spark, lake_root, category)
     unreadable = landed.select(F.col(SOURCE_FILE).alias("file_name"), F.explode(UNREADABLE).alias("column_name"))
-    return landed.drop(SOURCE_FILE, UNREADABLE), unreadable.groupBy("file_name", "column_name").agg(F.count("*").alias("unreadable"))
+    land(unreadable.groupBy("file_name", "column_name").agg(F.count("*").alias("unreadable")), lake_root, f"{category}_unreadable")
+    return landed.drop(SOURCE_FILE, UNREADABLE), read_landed(spark, lake_root, f"{category}_unreadable")

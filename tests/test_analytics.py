@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from comparing import table_dir
 from marketlake.plans import approx, prediction, segments
-from marketlake.plans.models import country_facts, sales_layers, stg_sales_by_country
+from marketlake.plans.models import sales_layers, spend_by_country
 from marketlake.sources.tables import read_sale_events
 
 
@@ -109,10 +109,10 @@ def _kmeans_brute_force(points, k):
 def test_segments_match_brute_force(spark, folder):
     root = table_dir(folder)
     layers = sales_layers(read_sale_events(spark, root))
-    facts = country_facts(stg_sales_by_country(layers.sales), ordered=False)
+    facts = spend_by_country(layers.located, layers.refs)
     pts = [
         (r.ref, r.country_code, r.x, r.y)
-        for r in segments.country_points(facts, layers.refs).collect()
+        for r in segments.country_points(facts).collect()
     ]
     expected = _kmeans_brute_force(pts, min(4, len(pts)))
     got = segments.run_country_spend_segments(spark, root).collect()
@@ -142,13 +142,11 @@ def test_segments_with_fewer_countries_than_segments(spark):
 
     # Made-up facts for three countries, one of them without any amount.
     facts = spark.createDataFrame(
-        [(0, 100, Decimal("5.5"), Decimal("550")), (1, 10, Decimal("20"), Decimal("200")),
-         (2, 1, None, None), (3, 1000, Decimal("1.25"), Decimal("1250"))],
-        "ref long, total_transactions long, average_sale_usd decimal(38,9), total_sales_usd decimal(38,9)",
+        [(0, "US", 100, Decimal("5.5"), Decimal("550")), (1, "DE", 10, Decimal("20"), Decimal("200")),
+         (2, "FR", 1, None, None), (3, "JP", 1000, Decimal("1.25"), Decimal("1250"))],
+        "ref long, country_code string, total_transactions long, average_sale_usd decimal(38,9), total_sales_usd decimal(38,9)",
     )
-    refs = spark.createDataFrame([(100, "US", 0), (10, "DE", 1), (1, "FR", 2), (1000, "JP", 3)],
-                                 "count long, country_code string, cc_ref long")
-    got = sorted(segments.country_spend_segments(facts, refs, k=4).collect())
+    got = sorted(segments.country_spend_segments(facts, k=4).collect())
     assert [(r.ref, r.country_code, r.segment) for r in got] == [(0, "US", 0), (1, "DE", 1), (3, "JP", 2)]
     for r in got:
         assert math.isclose(r.center_x, math.log10({0: 100, 1: 10, 3: 1000}[r.ref]))

@@ -3,6 +3,7 @@
 import pytest
 
 from comparing import assert_same_rows, duck, table_dir
+from marketlake.jobs import runs
 from marketlake.plans import layers as L
 from marketlake.plans import models as M
 
@@ -17,15 +18,15 @@ CASES = {
     "numeric_intid": (L.run_numeric_intid, L.NUMERIC_INTID_SQL),
     "range_bucket_counts": (L.run_range_bucket_counts, L.RANGE_BUCKET_COUNTS_SQL),
     "preview_sales": (L.run_preview_sales, L.PREVIEW_SALES_SQL),
-    "stg_country_code_ref": (M.run_stg_country_code_ref, M.STG_COUNTRY_CODE_REF_SQL),
-    "stg_sales_by_country": (M.run_stg_sales_by_country, M.STG_SALES_BY_COUNTRY_SQL),
-    "stg_higher_activity_countries": (M.run_stg_higher_activity_countries, M.STG_HIGHER_ACTIVITY_COUNTRIES_SQL),
-    "country_facts": (M.run_country_facts, M.COUNTRY_FACTS_SQL),
-    "country_facts_view": (M.run_country_facts_view, M.COUNTRY_FACTS_VIEW_SQL),
-    "artist_facts": (M.run_artist_facts, M.ARTIST_FACTS_SQL),
-    "artist_max_sales_facts": (M.run_artist_max_sales_facts, M.ARTIST_MAX_SALES_FACTS_SQL),
-    "artist_max_avg_facts": (M.run_artist_max_avg_facts, M.ARTIST_MAX_AVG_FACTS_SQL),
-    "complete_artist_by_country": (M.run_complete_artist_by_country, M.COMPLETE_ARTIST_BY_COUNTRY_SQL),
+    "stg_country_code_ref": (runs.run_stg_country_code_ref, M.STG_COUNTRY_CODE_REF_SQL),
+    "stg_sales_by_country": (runs.run_stg_sales_by_country, M.STG_SALES_BY_COUNTRY_SQL),
+    "stg_higher_activity_countries": (runs.run_stg_higher_activity_countries, M.STG_HIGHER_ACTIVITY_COUNTRIES_SQL),
+    "country_facts": (runs.run_country_facts, M.COUNTRY_FACTS_SQL),
+    "country_facts_view": (runs.run_country_facts_view, M.COUNTRY_FACTS_VIEW_SQL),
+    "artist_facts": (runs.run_artist_facts, M.ARTIST_FACTS_SQL),
+    "artist_max_sales_facts": (runs.run_artist_max_sales_facts, M.ARTIST_MAX_SALES_FACTS_SQL),
+    "artist_max_avg_facts": (runs.run_artist_max_avg_facts, M.ARTIST_MAX_AVG_FACTS_SQL),
+    "complete_artist_by_country": (runs.run_complete_artist_by_country, M.COMPLETE_ARTIST_BY_COUNTRY_SQL),
 }
 
 # Sort keys (column positions) of queries whose row order is part of the result.
@@ -51,10 +52,10 @@ def test_matches_duckdb_statement(spark, folder, name):
 
 def test_sort_orders(spark):
     root = table_dir("odd")
-    facts = [r.average_sale_usd for r in M.run_country_facts(spark, root).collect()]
+    facts = [r.average_sale_usd for r in runs.run_country_facts(spark, root).collect()]
     present = [v for v in facts if v is not None]
     assert present == sorted(present, reverse=True)
     assert facts[len(present):] == [None] * (len(facts) - len(present))
-    refs = [r.ref for r in M.run_complete_artist_by_country(spark, root).collect()]
+    refs = [r.ref for r in runs.run_complete_artist_by_country(spark, root).collect()]
     known = [r for r in refs if r is not None]
     assert known == sorted(known)

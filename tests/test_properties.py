@@ -90,8 +90,8 @@ def test_reports_equal_duckdb_statements(spark, rows):
     cases = [
         (P.daily_country_sales(layers.sales), P.DAILY_COUNTRY_SALES_SQL),
         (P.monthly_artist_revenue(layers.unique), P.MONTHLY_ARTIST_REVENUE_SQL),
-        (P.top3_artists_by_country(layers.sales), P.TOP3_ARTISTS_BY_COUNTRY_SQL),
-        (P.top_artist_by_sale_count(layers.sales), P.TOP_ARTIST_BY_SALE_COUNT_SQL),
+        (P.top3_artists_by_country(layers.located, layers.refs), P.TOP3_ARTISTS_BY_COUNTRY_SQL),
+        (P.top_artist_by_sale_count(layers.located, layers.refs), P.TOP_ARTIST_BY_SALE_COUNT_SQL),
         (P.item_type_mix_by_country(raw_unique), P.ITEM_TYPE_MIX_BY_COUNTRY_SQL),
         (P.currency_mix_by_country(layers.unique), P.CURRENCY_MIX_BY_COUNTRY_SQL),
         (P.overpay_share_by_country(raw_unique), P.OVERPAY_SHARE_BY_COUNTRY_SQL),
