@@ -14,6 +14,8 @@ columns named like an added one are replaced.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -38,9 +40,16 @@ LOOKALIKES = str.maketrans(
 )
 
 
+#: An exclamation mark that ends a word is no letter.
+END_MARK = re.compile(r"!+(?![^\W_])")
+ACCENTS = re.compile("[\u0300-\u036f]+")
+
+
 def fold(text: str | None) -> str:
-    """Words only, one space around each."""
-    lowered = (text or "").lower()
+    """Words only, one space around each; wide and accented letters are plain ones."""
+    lowered = END_MARK.sub(" ", (text or "").lower())
+    if not lowered.isascii():
+        lowered = ACCENTS.sub("", unicodedata.normalize("NFKD", lowered))
     plain = lowered.translate(LOOKALIKES)
     return f" {' '.join(''.join(c if c.isalpha() else ' ' for c in plain).split())} " if not plain.isascii() else f" {' '.join(plain.translate(ASCII_GAPS).split())} "
 

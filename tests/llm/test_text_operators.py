@@ -57,6 +57,13 @@ def test_benchmark_words(spark, documents, prose):
     assert cut[3] == "a " and cut[4] is None and len(cut[1].split()) == 100
 
 
+def test_signs_stand_for_letters_only_inside_words():
+    # Made-up insults, disguised and not.
+    for text in ("an oaf!", "an oaf!!", "an o4f.", "an \uff4f\uff41\uff46", "an \u00f3af", "an o@f?!"):
+        assert toxicity.fold(text) == " an oaf "
+    assert toxicity.fold("!diot, tw!t!") == " idiot twit "
+
+
 def test_toxicity_learns_and_unmasks(spark, prose):
     """The insults are made up for the test."""
     rows = [(" ".join(prose(40) + (["blorgface"] if k % 4 == 0 else []) + prose(20)), int(k % 4 == 0)) for k in range(200)]
