@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-RAW_TABLES = ["sale_events", "sale_feed_text", "country_codes", "usd_rates"]
+RAW_TABLES = ["sale_events", "sale_feed_text", "sale_arrivals", "country_codes", "usd_rates"]
 
 
 def data_root() -> str:
