@@ -3,11 +3,12 @@
 import pytest
 
 from marketlake.__main__ import find_report, parser
-from marketlake.plans import models, reports
+from marketlake.jobs import runs
+from marketlake.plans import reports
 
 
 def test_reports_are_found_by_name():
-    assert find_report("country_facts") is models.run_country_facts
+    assert find_report("country_facts") is runs.run_country_facts
     assert find_report("weekly_country_trend") is reports.run_weekly_country_trend
     with pytest.raises(SystemExit):
         find_report("no_such_report")
