@@ -94,3 +94,4 @@ def test_changed_exports_are_matched_by_name(spark, scratch):
     found = unreadable.collect()
     assert {r.column_name for r in found} == {"item_price"} and len(found) == 2
     assert sum(r.unreadable for r in found) == albums.where("item_price = 0").count()
+    raw.unpersist()
